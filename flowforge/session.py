@@ -124,3 +124,35 @@ def list_dirs(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
 
 __all__ = ["local_session", "shared_dir", "run_dir", "state_dir", "cut_lineage",
            "exists", "rename", "list_dirs", "local_path", "hash_text"]
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``flowforge`` importable in Python workers (once per application).
+
+    Stages that run Python on executors (capture frame walking, model
+    training) need the package there; it is zipped once and distributed with
+    ``addPyFile``. Deployments that already ship it with ``--py-files`` pay one
+    small extra file.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = shared_dir(spark)
+    folder = local_path(base) if (base.startswith("file:") or "://" not in base) else tempfile.mkdtemp()
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, f"flowforge-{app}-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
