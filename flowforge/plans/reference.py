@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 
-PLAN_MODULES = ("packets", "flow_batch", "connections", "flow_records")
+PLAN_MODULES = ("packets", "flow_batch", "connections", "flow_records", "incremental_import")
 
 
 def reference_sql() -> dict[str, tuple[object, str]]:

@@ -20,7 +20,7 @@ RECOMMENDED_CONF = {
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "flowforge") -> SparkSession:
+                  app_name: str = "flowforge", checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with the recommended settings (tests, laptops)."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
                .config("spark.ui.enabled", "false")
@@ -30,6 +30,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                        str(shuffle_partitions or cores)))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -39,6 +41,9 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared scratch folder, ``spark.checkpoint.dir``.
 
@@ -48,10 +53,12 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        if not _is_local(spark):
-            raise ValueError("set spark.checkpoint.dir to a shared folder")
-        path = tempfile.mkdtemp(prefix="flowforge-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_DIRS:
+            if not _is_local(spark):
+                raise ValueError("set spark.checkpoint.dir to a shared folder")
+            _LOCAL_DIRS[app] = tempfile.mkdtemp(prefix="flowforge-")
+        path = _LOCAL_DIRS[app]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

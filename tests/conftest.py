@@ -1,5 +1,6 @@
 import os
 import sys
+import tempfile
 
 import pytest
 
@@ -9,7 +10,8 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 @pytest.fixture(scope="session")
 def spark():
     from flowforge.session import local_session
-    session = local_session(8, shuffle_partitions=8, app_name="flowforge-tests")
+    scratch = tempfile.mkdtemp(prefix="flowforge-tests-")
+    session = local_session(8, shuffle_partitions=8, app_name="flowforge-tests", checkpoint_dir=scratch)
     yield session
 
 
@@ -29,3 +31,8 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def sf0001(data_root):
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture()
+def scratch():
+    return tempfile.mkdtemp(prefix="flowforge-case-")
