@@ -163,16 +163,15 @@ def direction_counters(sessions: DataFrame) -> DataFrame:
     """Per session: forward/backward packets and bytes and their ratios.
 
     Forward packets share the ip_src and src_port of the session's first packet
-    (NULLs matching). Packets are first summed per (session, source endpoint),
-    which leaves a handful of rows per session, then split by the first packet.
+    (NULLs matching). Packets are summed per (session, source endpoint) -- a
+    handful of rows per session, reduced map-side -- and the endpoint holding
+    the session's first packet is the forward one. Two aggregations, no join.
     """
     by_end = (sessions.groupBy("session_id", "ip_src", "src_port")
-              .agg(F.count(F.lit(1)).alias("_p"), F.coalesce(F.sum("frame_len"), F.lit(0)).alias("_b")))
-    first = (sessions.where(F.col("is_start"))
-             .select("session_id", F.col("ip_src").alias("_f_ip"), F.col("src_port").alias("_f_port")))
-    j = by_end.join(first, "session_id", "inner")
-    fwd = F.col("ip_src").eqNullSafe(F.col("_f_ip")) & F.col("src_port").eqNullSafe(F.col("_f_port"))
-    out = (j.groupBy("session_id")
+              .agg(F.count(F.lit(1)).alias("_p"), F.coalesce(F.sum("frame_len"), F.lit(0)).alias("_b"),
+                   F.max(F.col("is_start").cast("int")).alias("_fwd")))
+    fwd = F.col("_fwd") == 1
+    out = (by_end.groupBy("session_id")
            .agg(F.sum(F.when(fwd, F.col("_p")).otherwise(0)).cast("bigint").alias("packets_fwd"),
                 F.sum(F.when(fwd, 0).otherwise(F.col("_p"))).cast("bigint").alias("packets_bwd"),
                 F.sum(F.when(fwd, F.col("_b")).otherwise(0)).cast("bigint").alias("bytes_fwd"),

@@ -56,6 +56,11 @@ def fit_scaler(df: DataFrame, cols: Sequence[str], method: str = MINMAX) -> Data
                        mu.alias("mean"), sd.alias("sd"), all_na.alias("all_na"))
 
 
+def _number(v):
+    """A saved parameter as a float, or None when it is missing or NaN."""
+    return None if v is None or v != v else float(v)
+
+
 def scale_expressions(df: DataFrame, scaler_rows: Iterable, cast_all: bool = True) -> dict:
     """Scaled column expressions for the scaler rows whose column exists and has values.
 
@@ -71,11 +76,17 @@ def scale_expressions(df: DataFrame, scaler_rows: Iterable, cast_all: bool = Tru
             continue
         x = F.col(f"`{name}`").cast("double")
         if r["method"] == MINMAX:
-            lo, hi = r["min"], r["max"]
-            expr = F.lit(0.0) if hi == lo else (x - F.lit(lo)) / F.lit(hi - lo)
+            lo, hi = _number(r["min"]), _number(r["max"])
+            if lo is None or hi is None:
+                expr = F.lit(None).cast("double")  # a saved row without its range scales to missing
+            else:
+                expr = F.lit(0.0) if hi == lo else (x - F.lit(lo)) / F.lit(hi - lo)
         elif r["method"] == ZSCORE:
-            mu, sd = r["mean"], r["sd"]
-            expr = F.lit(0.0) if not sd else (x - F.lit(mu)) / F.lit(sd)
+            mu, sd = _number(r["mean"]), _number(r["sd"])
+            if not sd:
+                expr = F.lit(0.0)
+            else:
+                expr = F.lit(None).cast("double") if mu is None else (x - F.lit(mu)) / F.lit(sd)
         else:
             raise ValueError(f"unknown scaling method {r['method']!r}")
         out[name] = expr

@@ -96,18 +96,18 @@ def heavy_flow_keys(spark: SparkSession, data_dir: str, top: int = 20) -> DataFr
     packets = typed_packets(spark, data_dir).withColumn(
         "flow_id", flows.flow_key("ip_src", "ip_dst", "src_port", "dst_port", "ip_proto"))
     per_key = packets.groupBy("flow_id").agg(F.count(F.lit(1)).alias("n_packets"))
-    total = packets.agg(F.count(F.lit(1)).alias("total"))
-    top_keys = per_key.orderBy(F.desc("n_packets"), "flow_id").limit(top)
+    top_keys = per_key.orderBy(F.desc("n_packets"), "flow_id").limit(top).persist()
+    total = per_key.agg(F.sum("n_packets")).first()[0] or 0
     heavy = packets.join(F.broadcast(top_keys.select("flow_id")), "flow_id", "left_semi")
     sess = flows.packet_sessions(heavy.drop("flow_id"))
     detail = sess.groupBy("flow_id").agg(F.count_if("is_start").alias("n_sessions"),
                                          F.count_distinct("source_file").alias("n_files"))
     w = Window.orderBy(F.desc("n_packets"), "flow_id")
-    return (top_keys.join(F.broadcast(detail), "flow_id").crossJoin(F.broadcast(total))
+    return (top_keys.join(F.broadcast(detail), "flow_id")
             .select(F.row_number().over(w).cast("int").alias("rank"), "flow_id",
                     F.col("n_packets").cast("bigint"), F.col("n_sessions").cast("bigint"),
                     F.col("n_files").cast("bigint"),
-                    (F.col("n_packets") / F.col("total")).alias("share")))
+                    (F.col("n_packets") / F.lit(float(max(total, 1)))).alias("share")))
 
 
 HEAVY_FLOW_KEYS_SQL = "WITH " + SESSIONS_CTE + """,

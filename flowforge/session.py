@@ -70,9 +70,10 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def state_dir(spark: SparkSession, job: str, key: str) -> str:
-    """A stable folder for restartable jobs: the same job and key give the same folder."""
+    """A stable folder for restartable jobs: the same job, key and state layout give the same folder."""
+    from flowforge import STATE_VERSION
     safe = "".join(ch if ch.isalnum() else "_" for ch in key)[-80:]
-    return f"{shared_dir(spark)}/flowforge/{job}/state-{safe}-{abs(hash_text(key)) % 10**12}"
+    return f"{shared_dir(spark)}/flowforge/{job}/v{STATE_VERSION}-{safe}-{hash_text(key) % 10**12}"
 
 
 def hash_text(text: str) -> int:

@@ -104,3 +104,12 @@ def test_stratified_split_per_label(spark):
     assert out[out.label == "one"].split.tolist() == ["test"]
     nulls = out[out.label.isna()].split.value_counts()
     assert (nulls.get("train", 0), nulls.get("val", 0)) == (7, 1)
+
+
+def test_saved_rows_without_range_scale_to_missing(spark):
+    rows = [{"column": "x", "method": "min-max", "min": None, "max": 9.0, "mean": None, "sd": None, "all_na": False},
+            {"column": "y", "method": "min-max", "min": 1.0, "max": 3.0, "mean": None, "sd": None, "all_na": False},
+            {"column": "z", "method": "min-max", "min": None, "max": None, "mean": None, "sd": None, "all_na": True}]
+    df = spark.createDataFrame([(1.0, 2.0, 5.0)], "x double, y double, z double")
+    got = scaling.apply_scaler(df, rows).first()
+    assert (got.x, got.y, got.z) == (None, 0.5, 5.0)
