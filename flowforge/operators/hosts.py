@@ -85,3 +85,15 @@ def approx_unique_dst(conns: DataFrame, width_s: int = WINDOW_S, rsd: float = 0.
     return (with_window(conns, width_s).groupBy("ip_src", "window")
             .agg(F.count(F.lit(1)).cast("bigint").alias("conn_count"),
                  F.approx_count_distinct("ip_dst", rsd).cast("bigint").alias("unique_dst_approx")))
+
+
+def enhanced_features(conns: DataFrame, width_s: int = WINDOW_S) -> DataFrame:
+    """Direction ratios, host-window statistics and host inter-arrival features on each connection.
+
+    The chain of the enhanced feature pipeline before filling and splitting:
+    ratios (per row) -> (ip_src, window) statistics joined back -> per-host gaps
+    and their variation.
+    """
+    with_ratios = direction_ratios(conns)
+    windows = host_window_join(with_ratios, width_s)
+    return host_iat(windows)

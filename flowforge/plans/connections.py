@@ -113,3 +113,25 @@ def train_fitted_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
         sd = r["sd"] if r["sd"] is not None else 0.0
         exprs[r["column"]] = (F.col(r["column"]).cast("double") - F.lit(mean)) / F.lit(sd + ZSCORE_EPSILON)
     return split.select("conn_id", "split", *[exprs[c].alias(c) for c in COUNT_COLUMNS])
+
+
+ENHANCED_EXCLUDE = ("conn_id", "timestamp", "window", "split")
+
+
+def enhanced_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enhanced connection features: ratios, host windows, host gaps, zero fill, 80/20 split, train-fitted z-scores.
+
+    Every numeric feature except ids, time, bucket and split is standardised as
+    (x - mean) / (sd + 1e-6) with mean and sample sd of the training rows; the
+    fitted table is saved next to the run.
+    """
+    feats = hosts.enhanced_features(_conns(spark, data_dir))
+    filled = cleaning.fill_zero(feats)
+    split = splitting.train_test_split(filled, ["conn_id"]).persist()
+    cols = [c for c in cleaning.numeric_columns(split) if c not in ENHANCED_EXCLUDE]
+    rows = scaling.fit_scaler(split.where(F.col("split") == "train"), cols, scaling.ZSCORE).collect()
+    scaling.save_scaler(spark.createDataFrame(rows, scaling.SCALER_SCHEMA),
+                        f"{run_dir(spark, 'enhanced_pipeline')}/scaler")
+    exprs = {r["column"]: (F.col(r["column"]).cast("double") - F.lit(r["mean"] or 0.0))
+             / F.lit((r["sd"] or 0.0) + ZSCORE_EPSILON) for r in rows}
+    return split.withColumns(exprs)

@@ -115,3 +115,13 @@ def test_pca_matches_numpy(spark, blobs):
 
 def test_shared_dir_comes_from_the_session(spark):
     assert ff_session.shared_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+
+
+def test_enhanced_pipeline_fits_on_train_only(spark, sf0001):
+    from flowforge.plans.connections import enhanced_pipeline
+    out = enhanced_pipeline(spark, sf0001).toPandas()
+    n = len(out)
+    assert (out.split == "train").sum() == math.floor(0.8 * n)
+    train = out[out.split == "train"]
+    for c in ("bytes_fwd", "bytes_ratio", "conn_count", "iat"):
+        assert abs(train[c].mean()) < 1e-6

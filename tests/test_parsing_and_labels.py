@@ -36,3 +36,26 @@ def test_port_and_protocol_classes(spark):
 def test_percent_decoding_keeps_plus(spark):
     df = spark.createDataFrame([("Normal%20coap+x.pcap",)], "s string")
     assert df.select(percent_decode(F.col("s"))).first()[0] == "Normal coap+x.pcap"
+
+
+def test_flow_csv_folder_round_trip(spark, scratch):
+    """Two made-up flow files with different headers (one gzip) read back aligned by name."""
+    import gzip
+    import os
+
+    from flowforge.sources.flow_csv import import_flows, read_flow_csvs
+    os.makedirs(f"{scratch}/csv/old")
+    with open(f"{scratch}/csv/a.csv", "w") as f:
+        f.write("pkSeqID,stime,saddr,daddr,sport,dport,dur,category,state\n")
+        f.write("1,100.5,10.0.0.1,10.0.0.2,80,0x0008,1.5,Normal,CON\n")
+    with gzip.open(f"{scratch}/csv/old/b.csv.gz", "wt") as f:
+        f.write("daddr,saddr,pkSeqID,stime,dur,category,sport,dport\n")
+        f.write("10.0.0.9,,1,200.0,-1,DoS,53,53\n")
+    df = import_flows(read_flow_csvs(spark, f"{scratch}/csv"))
+    rows = {r.csv_file: r for r in df.collect()}
+    a, b = rows["a.csv"], rows["b.csv.gz"]
+    assert (a.src_ip, a.dst_ip, a.src_port, a.dst_port, a.is_attack, a.tcp_state) == (
+        "10.0.0.1", "10.0.0.2", 80, None, 0, "CON")
+    assert (b.src_ip, b.dst_ip, b.src_port, b.duration, b.is_attack, b.tcp_state) == (
+        None, "10.0.0.9", 53, -1.0, 1, None)
+    assert a.source_file == "csv_import"
