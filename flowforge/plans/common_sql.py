@@ -1,4 +1,4 @@
-"""SQL building blocks shared by the reference statements of the jobs (DuckDB dialect)."""
+"""SQL building blocks for the statements that state the jobs' results (DuckDB dialect)."""
 
 # Typed packets from the packet field export, as the packet typing step defines them.
 TYPED_PACKETS_CTE = r"""
