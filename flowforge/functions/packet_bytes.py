@@ -21,6 +21,8 @@ MQTT_PORTS = (1883, 8883)
 HTTP_METHODS = ("GET", "POST", "PUT", "DELETE", "HEAD", "OPTIONS", "PATCH", "CONNECT", "TRACE")
 # Most labels a DNS name can have (255 bytes, at least 2 per label).
 MAX_DNS_LABELS = 128
+# Bytes of a DNS message kept for name decoding: the 12-byte header plus a full name and more.
+DNS_MESSAGE_BYTES = 300
 
 
 def _lit(x) -> Column:
@@ -78,9 +80,10 @@ def decode_headers(frames):
     """Add the packet fields decoded from ``frame`` (bytes) and ``link_type``.
 
     Adds ``ip_src``, ``ip_dst``, ``ip_proto``, ``ip_ttl``, ``src_port``, ``dst_port``,
-    ``tcp_flags``, ``tcp_window_size_value``, ``icmp_type``, ``dns_qry_name``,
-    ``http_request_method``, ``mqtt_msgtype`` and, for TCP, ``tcp_seq``,
-    ``tcp_ack``, ``tcp_payload_len`` (used for ACK round trips).
+    ``tcp_flags``, ``tcp_window_size_value``, ``icmp_type``, ``dns_message``
+    (the DNS payload bytes, decoded by ``with_dns_name``), ``http_request_method``,
+    ``mqtt_msgtype`` and, for TCP, ``tcp_seq``, ``tcp_ack``, ``tcp_payload_len``
+    (used for ACK round trips).
     """
     fr = F.col("frame")
     link = F.col("link_type")
@@ -134,9 +137,18 @@ def decode_headers(frames):
     method = F.regexp_extract(latin1(fr, payload, F.lit(8)), r"^(" + "|".join(HTTP_METHODS) + r") ", 1)
     mqtt = tcp & (F.col("src_port").isin(*MQTT_PORTS) | F.col("dst_port").isin(*MQTT_PORTS))
     df = df.withColumns({
-        "dns_qry_name": F.when(dns & has_payload, dns_first_name(fr, payload + 12)),
+        "dns_message": F.when(dns & has_payload, fr.substr(payload + 1, F.lit(DNS_MESSAGE_BYTES))),
         "http_request_method": F.when(tcp & has_payload & (method != ""), method),
         "mqtt_msgtype": F.when(mqtt & (F.col("tcp_payload_len") > 0) & has_payload,
                                F.shiftright(uint(fr, payload, 1), 4).cast("int")),
     })
     return df.drop("_eth", "_l3", "_proto4", "_l4proto", "_l4", "_l4len", "_payload")
+
+
+def with_dns_name(df):
+    """Replace ``dns_message`` with ``dns_qry_name``, the first question name.
+
+    Kept apart from ``decode_headers`` so the label walk can run in a later
+    stage than the header decode, which then stays in generated code.
+    """
+    return df.withColumn("dns_qry_name", dns_first_name(F.col("dns_message"), F.lit(12))).drop("dns_message")

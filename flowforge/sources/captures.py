@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowforge.functions.packet_bytes import decode_headers
+from flowforge.functions.packet_bytes import decode_headers, with_dns_name
 from flowforge.functions.parse import base_name, percent_decode
 from flowforge.session import cut_lineage, ship_package
 from flowforge.sources import capture_format
@@ -117,12 +117,17 @@ def capture_health(listing: DataFrame) -> DataFrame:
     return listing.select("path", "content").mapInArrow(_health_udf, HEALTH_SCHEMA)
 
 
-def decoded_frames(listing: DataFrame) -> DataFrame:
-    """Raw frames with decoded header fields and ``source_file`` (the decoded base name)."""
+def decoded_frames(listing: DataFrame, dns_names: bool = True) -> DataFrame:
+    """Raw frames with decoded header fields and ``source_file`` (the decoded base name).
+
+    With ``dns_names=False`` the DNS payload stays as ``dns_message`` bytes for
+    ``with_dns_name`` to decode later.
+    """
     frames = raw_frames(listing)
-    return (decode_headers(frames)
-            .withColumn("source_file", percent_decode(base_name("path")))
-            .drop("frame", "link_type"))
+    decoded = (decode_headers(frames)
+               .withColumn("source_file", percent_decode(base_name("path")))
+               .drop("frame", "link_type"))
+    return with_dns_name(decoded) if dns_names else decoded
 
 
 def ack_round_trips(decoded: DataFrame) -> DataFrame:
@@ -169,7 +174,7 @@ def packets_from_captures(listing: DataFrame, with_ack_rtt: bool = True) -> Data
     The decoded frames are checkpointed once so that the round-trip pass and
     the packet pass do not decode the files twice.
     """
-    decoded = cut_lineage(decoded_frames(listing))
+    decoded = with_dns_name(cut_lineage(decoded_frames(listing, dns_names=False)))
     if with_ack_rtt:
         rtt = ack_round_trips(decoded).select("path", "pkt_seq", F.col("ack_rtt").alias("tcp_analysis_ack_rtt"))
         decoded = decoded.join(rtt, ["path", "pkt_seq"], "left")
