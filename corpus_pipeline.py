@@ -15,7 +15,7 @@ from flowforge.llm.storage import stored
 from flowforge.session import run_dir
 from flowforge.sources.tables import read_table
 
-ROW = "__row"
+ROW = "__row_identity"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -54,10 +54,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources' words come to their target weights."""
     numbered = _numbered(docs)
-    plan = mixing.mix(numbered, id_col=ROW).where("copies > 0").select(F.col("doc_id.n").alias("mixed_n"), "copies")
-    repeat = F.explode(F.sequence(F.lit(1), F.col("mixed.copies")))
-    joined = numbered.alias("docs").join(plan.alias("mixed"), F.col(f"docs.{ROW}.n") == F.col("mixed.mixed_n"))
-    return joined.select("docs.*", repeat.alias("__copy")).drop(ROW, "__copy")
+    copies = (mixing.mix(numbered, id_col=ROW).where("copies > 0")
+              .select(F.col("doc_id.n").alias("mixed_n"), F.explode(F.sequence(F.lit(1), "copies"))))
+    joined = numbered.alias("docs").join(copies, F.col(f"docs.{ROW}.n") == F.col("mixed_n"))
+    return joined.select("docs.*").drop(ROW)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
