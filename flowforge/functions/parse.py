@@ -58,8 +58,8 @@ def parse_double(c: ColumnLike) -> Column:
 def parse_hex(c: ColumnLike) -> Column:
     """Hexadecimal text with or without ``0x`` (any case) to int; junk is NULL."""
     t = present_text(c)
-    digits = F.regexp_replace(t, "^0[xX]", "")
-    return F.when(t.rlike(HEX_PATTERN) & (F.length(digits) <= 8),
+    digits = F.concat(F.lit("0"), F.regexp_replace(t, "^(0[xX])?0*", ""))
+    return F.when(t.rlike(HEX_PATTERN) & (F.length(digits) <= 9),
                   F.conv(digits, 16, 10).try_cast("bigint")).try_cast("int")
 
 
@@ -67,13 +67,14 @@ def parse_epoch_us(c: ColumnLike) -> Column:
     """Epoch seconds text (``1700000000.123456789``) to whole microseconds.
 
     Exact: the integer and fraction parts are read as integers, and digits
-    below a microsecond are dropped rather than rounded.
+    below a microsecond are dropped rather than rounded. Numbers too large for
+    epoch seconds are NULL.
     """
     t = present_text(c)
     whole = F.regexp_extract(t, EPOCH_PATTERN, 1)
     frac = F.rpad(F.substring(F.regexp_extract(t, EPOCH_PATTERN, 3), 1, 6), 6, "0")
     return F.when(t.rlike(EPOCH_PATTERN),
-                  whole.try_cast("bigint") * F.lit(1_000_000) + frac.try_cast("bigint"))
+                  F.try_add(F.try_multiply(whole.try_cast("bigint"), F.lit(1_000_000)), frac.try_cast("bigint")))
 
 
 def nan_to_null(c: ColumnLike) -> Column:

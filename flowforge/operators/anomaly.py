@@ -69,22 +69,21 @@ def fit_isolation_forest(features: DataFrame, id_col: str, cols: Sequence[str],
                          sample_size: int = 256, depth_limit: int = 8, seed: int = 0) -> pd.DataFrame:
     """Grow ``n_trees`` trees, each on ``sample_size`` rows drawn by a seeded hash; one task per tree.
 
-    Candidate rows are pre-filtered by a hash threshold so only about three
-    times the needed rows per tree are ranked. Returns the forest (a bounded
+    Each tree draws its own rows: of all ids, about four times as many as it needs come
+    below a hash limit, and the lowest are taken. Returns the forest (a bounded
     table of nodes) as pandas, ready to broadcast.
     """
     spark = features.sparkSession
     ship_package(spark)
     n = features.count()
-    need = n_trees * sample_size * 3
-    keep = 1.0 if n <= need else need / n
-    trees = F.sequence(F.lit(0), F.lit(n_trees - 1))
     unit = lambda *cs: (F.pmod(F.xxhash64(F.lit(seed), *cs), F.lit(2 ** 40)) / F.lit(float(2 ** 40)))
-    pool = features.where(unit(F.lit(-1), F.col(id_col)) < F.lit(keep)) if keep < 1.0 else features
-    drawn = (pool.withColumn("tree", F.explode(trees))
-             .withColumn("_u", unit(F.col("tree"), F.col(id_col)))
-             .withColumn("_r", F.row_number().over(Window.partitionBy("tree").orderBy("_u", id_col)))
-             .where(F.col("_r") <= sample_size).drop("_u", "_r"))
+    below = 4 * sample_size / max(n, 1)
+    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda t: unit(t, F.col(id_col)) < below)
+    lowest = Window.partitionBy("tree").orderBy("_u", id_col)
+    ids = (features.select(id_col, F.explode(trees).alias("tree"))
+           .withColumn("_u", unit(F.col("tree"), F.col(id_col)))
+           .withColumn("_r", F.row_number().over(lowest)).where(F.col("_r") <= sample_size).drop("_u", "_r"))
+    drawn = features.join(ids, id_col)
     names = list(cols)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -185,9 +184,8 @@ def _nearest(cols: Sequence[str], centres: list[list[float]]) -> Column:
     return best
 
 
-def kmeans_scores(features: DataFrame, id_col: str, cols: Sequence[str], k: int = 5, seed: int = 42,
-                  max_rounds: int = 50) -> DataFrame:
-    """Cluster with MLlib k-means (k-means||, seeded), then Lloyd rounds until assignments stop changing.
+def kmeans_scores(features: DataFrame, id_col: str, cols: Sequence[str], k: int = 5, seed: int = 42) -> DataFrame:
+    """Cluster with MLlib k-means (k-means||, seeded), then Lloyd rounds until the centres stand still.
 
     Returns ``id, cluster, score`` with score the Euclidean distance to the mean
     of the row's cluster. Centres (k x d) are the only state on the driver.
@@ -200,12 +198,12 @@ def kmeans_scores(features: DataFrame, id_col: str, cols: Sequence[str], k: int
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     data = features.persist()
     assigned = data.withColumn("cluster", _nearest(cols, centres))
-    for _ in range(max_rounds):
+    while True:
         means = (assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect())
         new = [list(c) for c in centres]
         for r in means:
             new[r["cluster"]] = [float(r[c]) for c in cols]
-        if np.allclose(np.array(new), np.array(centres), rtol=0, atol=1e-12):
+        if np.allclose(np.array(new), np.array(centres), rtol=1e-12, atol=1e-12):
             break
         centres = new
         assigned = data.withColumn("cluster", _nearest(cols, centres))

@@ -73,7 +73,7 @@ def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Three distributed passes over the values: a quantile sketch per column gives
     a bracket that provably holds the middle rank(s); a count of the values
-    below it fixes their offset; the few values inside are ranked per column.
+    below it fixes their offset; the distinct values inside are counted and ranked per column.
     Columns with no values get no row.
     """
     spark = df.sparkSession
@@ -106,11 +106,16 @@ def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ranks = _column_table(spark, plan, "column string, n bigint, lo double, hi double, below bigint, "
                                        "k1 bigint, k2 bigint")
     inside = (values.join(F.broadcast(ranks), "column")
-              .where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))))
-    w = Window.partitionBy("column").orderBy("value")
-    ranked = inside.withColumn("rank", F.col("below") + F.row_number().over(w))
-    return (ranked.where((F.col("rank") == F.col("k1")) | (F.col("rank") == F.col("k2")))
-            .groupBy("column", "n").agg(F.avg("value").alias("median"))
+              .where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
+              .groupBy("column", "n", "below", "k1", "k2", "value").agg(F.count(F.lit(1)).alias("times")))
+    # Equal values count as one row, so a column of few values is no large group.
+    w = Window.partitionBy("column").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    last = F.col("below") + F.sum("times").over(w)
+    reached = inside.withColumn("last", last).withColumn("first", F.col("last") - F.col("times") + 1)
+    share = (F.when(F.col("k1").between(F.col("first"), F.col("last")), 0.5).otherwise(0.0)
+             + F.when(F.col("k2").between(F.col("first"), F.col("last")), 0.5).otherwise(0.0))
+    return (reached.withColumn("share", share).where("share > 0")
+            .groupBy("column", "n").agg(F.sum(F.col("value") * F.col("share")).alias("median"))
             .select("column", "median", F.col("n").cast("bigint").alias("n")))
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowforge.sources.sinks import KEEP_BLANKS
+
 REPORT_SCHEMA = ("n_records bigint, n_features int, normalize_method string, n_attack bigint, "
                  "n_normal bigint, pct_attack double, label_distribution string")
 
@@ -49,4 +51,4 @@ def _attach(one_row: DataFrame, other_row: DataFrame) -> DataFrame:
 
 def save_report(report: DataFrame, path: str) -> None:
     """Write the one-row report as a CSV file with a header."""
-    report.coalesce(1).write.mode("overwrite").csv(path, header=True)
+    report.coalesce(1).write.mode("overwrite").csv(path, header=True, **KEEP_BLANKS)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowforge.functions.flow import text_attack_flag
-from flowforge.functions.parse import DIGITS_PATTERN, blank_to_null, nan_to_null, parse_port
+from flowforge.functions.parse import (DIGITS_PATTERN, base_name, blank_to_null, nan_to_null, parse_port,
+                                        percent_decode)
 
 # Flow-meter column -> flow-table column.
 RENAMES = {
@@ -53,9 +54,9 @@ def import_flows(records: DataFrame) -> DataFrame:
         elif name in ("src_ip", "dst_ip"):
             exprs[name] = blank_to_null(col.cast("string"))
         elif kind == "double":
-            exprs[name] = nan_to_null(col.cast("double"))
+            exprs[name] = nan_to_null(col.try_cast("double"))
         else:
-            exprs[name] = col.cast(kind)
+            exprs[name] = col.try_cast(kind)
     for f in df.schema.fields:
         if f.name not in exprs and isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             exprs[f.name] = nan_to_null(f.name)
@@ -157,13 +158,16 @@ def read_flow_csvs(spark: SparkSession, root: str, file_col: str = "csv_file") -
     for paths in groups.values():
         part = (spark.read.option("header", True).option("inferSchema", True)
                 .option("nullValue", "").option("mode", "PERMISSIVE").csv(paths)
-                .withColumn(file_col, F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1)))
+                .withColumn(file_col, percent_decode(base_name(F.col("_metadata.file_path")))))
         parts.append(part)
     return union_by_name(parts)
 
 
+NUMBERS = {"int", "bigint", "double"}
+
+
 def union_by_name(parts: Sequence[DataFrame]) -> DataFrame:
-    """Union by column name; absent columns are missing; clashing types become text."""
+    """Union by column name; absent columns are missing. Differing numbers become double, other clashing types text."""
     types: dict[str, set] = {}
     for p in parts:
         for f in p.schema.fields:
@@ -171,6 +175,7 @@ def union_by_name(parts: Sequence[DataFrame]) -> DataFrame:
     clash = {name for name, kinds in types.items() if len(kinds) > 1}
     out = None
     for p in parts:
-        p = p.withColumns({c: F.col(c).cast("string") for c in clash if c in p.columns})
+        p = p.withColumns({c: F.col(c).cast("double" if types[c] <= NUMBERS else "string")
+                           for c in clash if c in p.columns})
         out = p if out is None else out.unionByName(p, allowMissingColumns=True)
     return out

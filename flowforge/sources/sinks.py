@@ -10,9 +10,13 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path, compression="snappy")
 
 
+# Spark's CSV writer cuts blanks off text unless told not to.
+KEEP_BLANKS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv_gz(df: DataFrame, path: str) -> None:
     """Gzip-compressed CSV with a header line per file."""
-    df.write.mode("overwrite").csv(path, header=True, compression="gzip")
+    df.write.mode("overwrite").csv(path, header=True, compression="gzip", **KEEP_BLANKS)
 
 
 def write_split(df: DataFrame, path: str, split_col: str = "split") -> None:

@@ -1,10 +1,8 @@
 """Streaming versions of the host-window, alert, session and scaling jobs.
 
-Each job reads its table as a stream, keeps exact state keyed by event-time
-buckets with a watermark that tolerates the stated lateness (so no row is
-dropped), writes idempotently per micro-batch, and resumes from its
-checkpoint after a restart. The returned DataFrame is the final result read
-back from the sink.
+Each job reads its table as a stream, writes the sums of every micro-batch by
+event-time minute, and resumes from its checkpoint after a restart. Rows count
+whenever they arrive. The returned DataFrame is the final result read back from the sink.
 """
 
 from __future__ import annotations
@@ -18,13 +16,8 @@ from flowforge.operators import scaling
 from flowforge.session import state_dir
 from flowforge.sources.packet_export import type_packets
 from flowforge.sources.tables import read_table, table_path
-from flowforge.streaming.upsert import latest, run_update_stream, table_stream
+from flowforge.streaming.upsert import merged, run_partial_sums, table_stream
 
-# Watermark delays: at least the lateness each source is known to have, plus a
-# window's width, so no late row is dropped.
-CONN_DELAY = "11 minutes"      # connection log rows up to 300 s late
-RECORD_DELAY = "62 minutes"    # flow records up to 30 min late
-PACKET_DELAY = "5 minutes"     # frames up to 5 s out of order
 MINUTE = 60
 SESSION_GAP_US = 120 * 1_000_000
 
@@ -40,10 +33,9 @@ def _dirs(spark: SparkSession, job: str, data_dir: str, table: str) -> tuple[str
 
 
 def host_window_updates(conns: DataFrame) -> DataFrame:
-    """Streaming state per (ip_src, minute, ip_dst): connections and forward bytes."""
+    """Per (ip_src, minute, ip_dst): connections and forward bytes."""
     return (conns.where(F.col("ip_src").isNotNull())
             .withColumn("ev", _minute_start(F.col("timestamp")))
-            .withWatermark("ev", CONN_DELAY)
             .groupBy("ip_src", "ev", "ip_dst")
             .agg(F.count(F.lit(1)).alias("conns"), F.sum("bytes_fwd").alias("bytes_fwd")))
 
@@ -51,8 +43,8 @@ def host_window_updates(conns: DataFrame) -> DataFrame:
 def stream_host_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and 60 s window over the streamed connection log: connections, destinations, bytes."""
     sink, ckpt = _dirs(spark, "stream_host_windows", data_dir, "conn_log")
-    run_update_stream(host_window_updates(table_stream(spark, data_dir, "conn_log")), sink, ckpt)
-    rows = latest(spark, sink, ["ip_src", "ev", "ip_dst"],
+    run_partial_sums(table_stream(spark, data_dir, "conn_log"), host_window_updates, sink, ckpt)
+    rows = merged(spark, sink, ["ip_src", "ev", "ip_dst"], {"conns": F.sum, "bytes_fwd": F.sum},
                   "ip_src string, ev timestamp, ip_dst string, conns bigint, bytes_fwd bigint")
     return (rows.groupBy("ip_src", F.unix_seconds("ev").alias("window_start"))
             .agg(F.sum("conns").cast("bigint").alias("conn_count"),
@@ -63,13 +55,15 @@ def stream_host_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_port_scan_alerts(spark: SparkSession, data_dir: str, min_ports: int = 5) -> DataFrame:
     """Port-scan alerts over the streamed connection log: sources reaching many ports in a minute."""
     sink, ckpt = _dirs(spark, "stream_port_scan_alerts", data_dir, "conn_log")
-    updates = (table_stream(spark, data_dir, "conn_log").where(F.col("ip_src").isNotNull())
-               .withColumn("ev", _minute_start(F.col("timestamp")))
-               .withWatermark("ev", CONN_DELAY)
-               .groupBy("ip_src", "ev", "tcp_dstport", "ip_dst")
-               .agg(F.count(F.lit(1)).alias("conns")))
-    run_update_stream(updates, sink, ckpt)
-    rows = latest(spark, sink, ["ip_src", "ev", "tcp_dstport", "ip_dst"],
+
+    def ports(conns: DataFrame) -> DataFrame:
+        return (conns.where(F.col("ip_src").isNotNull())
+                .withColumn("ev", _minute_start(F.col("timestamp")))
+                .groupBy("ip_src", "ev", "tcp_dstport", "ip_dst")
+                .agg(F.count(F.lit(1)).alias("conns")))
+
+    run_partial_sums(table_stream(spark, data_dir, "conn_log"), ports, sink, ckpt)
+    rows = merged(spark, sink, ["ip_src", "ev", "tcp_dstport", "ip_dst"], {"conns": F.sum},
                   "ip_src string, ev timestamp, tcp_dstport int, ip_dst string, conns bigint")
     return (rows.groupBy("ip_src", (F.unix_seconds("ev") / MINUTE).cast("bigint").alias("window"))
             .agg(F.count_distinct("tcp_dstport").cast("bigint").alias("distinct_ports"),
@@ -82,15 +76,16 @@ def stream_ddos_alerts(spark: SparkSession, data_dir: str, min_sources: int = 5,
                        min_packets: int = 50) -> DataFrame:
     """Per-minute DDoS alerts over streamed flow records: many sources and packets to one destination."""
     sink, ckpt = _dirs(spark, "stream_ddos_alerts", data_dir, "flow_records")
-    updates = (table_stream(spark, data_dir, "flow_records")
-               .where(F.col("daddr").isNotNull() & F.col("stime").isNotNull())
-               .withColumn("ev", _minute_start(F.col("stime")))
-               .withColumn("src", blank_to_null("saddr"))
-               .withWatermark("ev", RECORD_DELAY)
-               .groupBy("daddr", "ev", "src")
-               .agg(F.count(F.lit(1)).alias("flows"), F.sum("pkts").alias("pkts")))
-    run_update_stream(updates, sink, ckpt)
-    rows = latest(spark, sink, ["daddr", "ev", "src"],
+
+    def senders(records: DataFrame) -> DataFrame:
+        return (records.where(F.col("daddr").isNotNull() & F.col("stime").isNotNull())
+                .withColumn("ev", _minute_start(F.col("stime")))
+                .withColumn("src", blank_to_null("saddr"))
+                .groupBy("daddr", "ev", "src")
+                .agg(F.count(F.lit(1)).alias("flows"), F.sum("pkts").alias("pkts")))
+
+    run_partial_sums(table_stream(spark, data_dir, "flow_records"), senders, sink, ckpt)
+    rows = merged(spark, sink, ["daddr", "ev", "src"], {"flows": F.sum, "pkts": F.sum},
                   "daddr string, ev timestamp, src string, flows bigint, pkts bigint")
     return (rows.groupBy("daddr", (F.unix_seconds("ev") / MINUTE).cast("bigint").alias("minute"))
             .agg(F.count_distinct("src").cast("bigint").alias("sources"),
@@ -99,7 +94,7 @@ def stream_ddos_alerts(spark: SparkSession, data_dir: str, min_sources: int = 5,
 
 
 def packet_minute_updates(packets: DataFrame) -> DataFrame:
-    """Streaming state per (flow key, minute): first and last time, packets, bytes.
+    """Per (flow key, minute): first and last time, packets, bytes.
 
     Two packets of one key within one minute are less than the 120 s timeout
     apart, so every minute bucket lies inside a single session.
@@ -107,7 +102,6 @@ def packet_minute_updates(packets: DataFrame) -> DataFrame:
     return (packets.where(F.col("ts_us").isNotNull())
             .withColumn("flow_id", flow_key("ip_src", "ip_dst", "src_port", "dst_port", "ip_proto"))
             .withColumn("ev", _minute_start(F.floor(F.col("ts_us") / F.lit(1_000_000))))
-            .withWatermark("ev", PACKET_DELAY)
             .groupBy("flow_id", "ev")
             .agg(F.min("ts_us").alias("first_us"), F.max("ts_us").alias("last_us"),
                  F.count(F.lit(1)).alias("pkts"), F.sum("frame_len").alias("bytes")))
@@ -130,8 +124,9 @@ def stream_packet_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of the streamed packet export (any order and batching), 120 s idle timeout."""
     sink, ckpt = _dirs(spark, "stream_packet_sessions", data_dir, "packet_fields")
     packets = type_packets(table_stream(spark, data_dir, "packet_fields"))
-    run_update_stream(packet_minute_updates(packets), sink, ckpt)
-    buckets = latest(spark, sink, ["flow_id", "ev"],
+    run_partial_sums(packets, packet_minute_updates, sink, ckpt)
+    buckets = merged(spark, sink, ["flow_id", "ev"],
+                     {"first_us": F.min, "last_us": F.max, "pkts": F.sum, "bytes": F.sum},
                      "flow_id string, ev timestamp, first_us bigint, last_us bigint, pkts bigint, bytes bigint")
     return stitch_sessions(buckets)
 

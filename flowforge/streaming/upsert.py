@@ -1,53 +1,51 @@
-"""Streaming aggregations with exactly-once, restart-safe results.
-
-A streaming aggregation runs in ``update`` mode: every micro-batch emits the
-groups it changed. ``foreachBatch`` writes them to ``<sink>/batch=<id>``,
-replacing that folder if a batch is replayed after a restart, so delivery is
-idempotent; the checkpoint folder holds offsets and state, so a restarted
-query resumes where it stopped. The current value of a group is its version
-from the latest batch (``latest``).
-
-Groups are kept at the finest key a result needs (for example source ×
-minute × destination); the final per-window figures, such as distinct counts,
-are then plain aggregations over those small rows, so the state stays exact
-and is evicted by the watermark once a window can no longer change.
+"""Streaming aggregations with exactly-once, restart-safe results and no lateness limit.
+
+Every micro-batch is summed up on its own and written to ``<sink>/batch=<id>``. A batch that is
+replayed after a restart replaces its folder, and the checkpoint folder holds the offsets,
+so each input row counts once. Counts, sums, minima and maxima merge in any order: the
+current value of a group is the merge of its parts (``merged``). No state is held in memory and no
+watermark is needed, so rows may arrive in any order and however late.
+
+Groups are kept at the finest key that a result needs (for example source x minute x
+destination); distinct counts are then plain aggregations over those rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowforge.session import list_dirs
-from flowforge.sources.tables import read_table
+from flowforge.sources.tables import read_table, table_path
+
+FILES_PER_BATCH = 1000
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet`` read as a file stream (new files are new rows)."""
+    """A Parquet table, one file or a folder of part files, as a stream (new files are new rows)."""
     schema = read_table(spark, data_dir, name).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(data_dir))
+    # A file stream takes a single file only by a pattern; this one matches nothing but the table.
+    pattern = table_path(data_dir, name)[:-1] + "[t]"
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(pattern))
 
 
-def run_update_stream(updates: DataFrame, sink: str, checkpoint: str) -> None:
-    """Run an update-mode streaming aggregation over all available input into ``sink``."""
+def run_partial_sums(rows: DataFrame, summarise: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str) -> None:
+    """Write ``summarise(micro-batch)`` for all available input into ``sink``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        summarise(batch).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
-    query = (updates.writeStream.outputMode("update").foreachBatch(write)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def latest(spark: SparkSession, sink: str, key: Sequence[str], schema: str) -> DataFrame:
-    """Current rows of an upsert sink: per key, the version from the latest batch."""
+def merged(spark: SparkSession, sink: str, key: Sequence[str], merges: dict[str, Callable[[str], Column]],
+           schema: str) -> DataFrame:
+    """One row per ``key`` with each column's parts merged; ``schema`` describes a sink without batches."""
     if not list_dirs(spark, sink, prefix="batch="):
         return spark.createDataFrame([], schema)
-    versions = spark.read.parquet(sink)
-    values = [c for c in versions.columns if c not in key and c != "batch"]
-    return (versions.groupBy(*[F.col(k) for k in key])
-            .agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-            .select(*key, *[F.col(f"_v.{c}").alias(c) for c in values]))
+    parts = spark.read.schema(schema).parquet(sink)
+    return parts.groupBy(*key).agg(*[merge(c).alias(c) for c, merge in merges.items()])
