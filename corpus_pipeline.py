@@ -26,7 +26,8 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 def _chosen(numbered: DataFrame, decisions: DataFrame, keep: Column) -> DataFrame:
     kept = decisions.where(keep).select(F.col("doc_id.n").alias("kept_n"))
-    return numbered.join(kept, F.col(f"{ROW}.n") == F.col("kept_n"), "left_semi").drop(ROW)
+    return numbered.alias("docs").join(kept.alias("kept"), F.col(f"docs.{ROW}.n") == F.col("kept.kept_n"),
+                                       "left_semi").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     numbered = _numbered(docs)
     copies = (mixing.mix(numbered, id_col=ROW).where("copies > 0")
               .select(F.col("doc_id.n").alias("mixed_n"), F.explode(F.sequence(F.lit(1), "copies"))))
-    joined = numbered.alias("docs").join(copies, F.col(f"docs.{ROW}.n") == F.col("mixed_n"))
+    joined = numbered.alias("docs").join(copies.alias("mix"), F.col(f"docs.{ROW}.n") == F.col("mix.mixed_n"))
     return joined.select("docs.*").drop(ROW)
 
 
