@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import partial
 
 import numpy as np
@@ -16,6 +17,8 @@ from flowforge.llm.storage import map_texts
 CACHED_CHUNKS = 700_000
 CACHED_PAIRS = 1_000_000
 SPACES = re.compile(r"\s\s")
+# Letters, then marks other than the quote: one word each, the first with the space before it.
+LETTERS_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)").fullmatch
 # Endings that a text writes apart, quote included, and whose start alone is no ending.
 CONTRACTIONS = {"'re", "'ve", "'ll"}
 
@@ -33,7 +36,8 @@ class PrefixCounter:
     The last token of a prefix is the one token that ends there and stays
     apart from the last token of what comes before it; the prefix has one
     token more than that shorter prefix. So one pass over a text counts
-    all its prefixes.
+    all its prefixes. An automaton of all tokens names those that end at
+    each byte.
     """
 
     def __init__(self, vocabulary_file: str):
@@ -42,7 +46,6 @@ class PrefixCounter:
         letters = _byte_letters()
         to_bytes = lambda token: bytes(letters[c] for c in token)
         self.ids = {to_bytes(t): i for t, i in made["model"]["vocab"].items() if all(c in letters for c in t)}
-        self.longest = max(map(len, self.ids))
         self.ranks: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, (left, right) in enumerate(made["model"]["merges"]):
@@ -54,15 +57,20 @@ class PrefixCounter:
         self._compile()
 
     def _compile(self) -> None:
+        from ahocorasick import Automaton
         from tokenizers.pre_tokenizers import ByteLevel
+        self.ending = Automaton()
+        for token, i in self.ids.items():
+            self.ending.add_word(token.decode("latin-1"), (len(token), i))
+        self.ending.make_automaton()
         self.words = ByteLevel(add_prefix_space=False, use_regex=True).pre_tokenize_str
         self.split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
         self.chunks: dict[str, bytes] = {}
+        self.marks: dict[str, list[int]] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.trail: tuple[bytes, list[int], list[int]] = (b"", [-1], [0])
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("words", "split", "chunks", "pairs", "trail")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("ending", "words", "split", "chunks", "marks", "pairs")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -91,24 +99,18 @@ class PrefixCounter:
         return apart
 
     def word(self, word: bytes) -> list[int]:
-        """Token counts of the word's prefixes of 1, 2, ... bytes; what it shares with the word before is kept."""
-        known, last, counts = self.trail
-        same, most = 0, min(len(word), len(known))
-        while same < most and word[same] == known[same]:
-            same += 1
-        del last[same + 1:], counts[same + 1:]
-        ids, pairs = self.ids, self.pairs
-        for end in range(same + 1, len(word) + 1):
-            for start in range(end - 1, max(-1, end - self.longest - 1), -1):
-                token = ids.get(word[start:end])
-                if token is None:
-                    continue
-                apart = not start or pairs.get((last[start], token))
-                if apart or apart is None and self._apart(last[start], token):
-                    last.append(token)
-                    counts.append(counts[start] + 1)
-                    break
-        self.trail = word, last, counts
+        """Token counts of the word's prefixes of 1, 2, ... bytes."""
+        pairs, found = self.pairs, -1
+        last, counts = [-1] * (len(word) + 1), [0] * (len(word) + 1)
+        for at, (length, token) in self.ending.iter(word.decode("latin-1")):
+            if at == found:
+                continue
+            start = at + 1 - length
+            apart = not start or pairs.get((last[start], token))
+            if apart or apart is None and self._apart(last[start], token):
+                last[at + 1] = token
+                counts[at + 1] = counts[start] + 1
+                found = at
         return counts[1:]
 
     def _cut(self, text: str) -> np.ndarray:
@@ -129,6 +131,23 @@ class PrefixCounter:
             before, total, previous = total, total + own[-1], word
         return np.array(counts, "<i4")
 
+    def _chunk(self, chunk: str) -> bytes:
+        """Counts at every byte of a space and the text up to the next one."""
+        simple = LETTERS_MARKS(chunk)
+        if not simple:
+            return self._cut(" " + chunk).tobytes()
+        letters, marks = simple.groups()
+        counts = self.word(b" " + letters.encode())
+        if marks:
+            own = self.marks.get(marks)
+            if own is None:
+                own = self.word(marks.encode())
+                if len(marks) < 4:
+                    self.marks[marks] = own
+            total = counts[-1]
+            counts += [total + n for n in own]
+        return array("i", counts).tobytes()
+
     def _plain(self, text: str) -> np.ndarray:
         """Counts at every byte of a text without special tokens.
 
@@ -138,12 +157,12 @@ class PrefixCounter:
             return self._cut(text)
         first, *chunks = text.split(" ")
         known = self.chunks
-        missing = {c for c in chunks if c not in known}
+        missing = set(chunks).difference(known)
         if len(known) + len(missing) > CACHED_CHUNKS:
             known.clear()
             missing = set(chunks)
-        for chunk in sorted(missing):
-            known[chunk] = self._cut(" " + chunk).tobytes()
+        for chunk in missing:
+            known[chunk] = self._chunk(chunk)
         parts = [self._cut(first).tobytes(), *map(known.__getitem__, chunks)]
         counts = np.frombuffer(b"".join(parts), "<i4")
         lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
