@@ -160,6 +160,35 @@ def ddos_targets(records: DataFrame, min_sources: int = 5, min_packets: int = 50
                     F.col("flows").cast("bigint")))
 
 
+def attack_episodes(records: DataFrame, timeout_s: int = 120) -> DataFrame:
+    """Times during which a destination was under one kind of attack, with flows, sources and volume.
+
+    An attack row continues an episode if it starts at most ``timeout_s`` after the
+    latest end so far. Rows of one minute always share an episode (for timeouts of a
+    minute or more), so rows are first summed per minute and source, and only
+    the minutes of a destination are put in order.
+    """
+    if timeout_s < 60:
+        raise ValueError("the timeout must be a minute or more")
+    start, end = nan_to_null("stime"), nan_to_null("ltime")
+    attacks = (records.withColumns({"start": start, "end": F.greatest(start, end), "category": F.lower("category")})
+               .where(blank_to_null("daddr").isNotNull() & F.col("start").isNotNull() & (F.col("category") != "normal")))
+    key = ["daddr", "category"]
+    parts = (attacks.groupBy(*key, minute_of("start").alias("minute"), blank_to_null("saddr").alias("saddr"))
+             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.count(F.lit(1)).alias("flows"),
+                  F.sum("pkts").alias("pkts"), F.sum("bytes").alias("bytes")))
+    by_minute = Window.partitionBy(*key).orderBy("minute")
+    latest = F.max("end").over(by_minute.rowsBetween(Window.unboundedPreceding, -1))
+    opens = latest.isNull() | (F.col("start") - latest > timeout_s)
+    minutes = (parts.groupBy(*key, "minute").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+               .withColumn("opened", F.when(opens, F.col("start")))
+               .select(*key, "minute", F.max("opened").over(by_minute).alias("episode_start")))
+    return (parts.join(minutes, [*key, "minute"]).groupBy(*key, "episode_start")
+            .agg(F.max("end").alias("episode_end"), F.sum("flows").alias("flows"),
+                 F.count_distinct("saddr").alias("sources"), F.coalesce(F.sum("pkts"), F.lit(0)).alias("total_pkts"),
+                 F.coalesce(F.sum("bytes"), F.lit(0)).alias("total_bytes")))
+
+
 def top_talkers(records: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` source addresses with the most bytes."""
     per_host = (records.where(blank_to_null("saddr").isNotNull()).groupBy("saddr")

@@ -50,16 +50,16 @@ DERIVED_COLUMNS = (
 FLOW_COLUMNS = AGGREGATED_COLUMNS + DERIVED_COLUMNS
 
 
-def packet_sessions(packets: DataFrame, timeout_s: int = SESSION_TIMEOUT_S,
-                    slice_s: int = DEFAULT_SLICE_S) -> DataFrame:
+def packet_sessions(packets: DataFrame, timeout_s: int = SESSION_TIMEOUT_S, slice_s: int = DEFAULT_SLICE_S,
+                    order: tuple[str, ...] = ("source_file", "pkt_seq")) -> DataFrame:
     """Add ``flow_id``, ``delta_t`` (s), ``is_start``, ``session_no`` and ``session_id``.
 
-    Order within a key: ``ts_us`` (missing first), ``source_file``, ``pkt_seq``.
+    Order within a key: ``ts_us`` (missing first), then ``order``.
     A gap of exactly ``timeout_s`` continues the session.
     """
     keyed = packets.withColumn(
         "flow_id", flow_key("ip_src", "ip_dst", "src_port", "dst_port", "ip_proto"))
-    out = sessionize(keyed, ["flow_id"], "ts_us", [F.col("source_file"), F.col("pkt_seq")],
+    out = sessionize(keyed, ["flow_id"], "ts_us", order,
                      timeout=timeout_s * US, slice_width=slice_s * US, delta_col="_delta_us")
     return (out.withColumn("delta_t", F.col("_delta_us") / F.lit(float(US)))
             .withColumn("session_id", F.concat_ws("_", "flow_id", F.col("session_no").cast("string")))

@@ -40,6 +40,13 @@ def capture_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     return captures.packets_from_captures(listing)
 
 
+def capture_flow_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session over all capture files: forward and backward packets and bytes, and their ratios."""
+    packets = captures.packets_from_captures(_listing(spark, data_dir), with_ack_rtt=False, keep=("path",))
+    sessions = flow_ops.packet_sessions(packets, order=("source_file", "pkt_seq", "path"))
+    return flow_ops.direction_counters(sessions)
+
+
 def tcp_ack_rtt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per counted TCP acknowledgement: the segment it first acknowledges and the round trip (s)."""
     frames = captures.decoded_frames(_listing(spark, data_dir))
@@ -61,7 +68,7 @@ def capture_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_captures(spark: SparkSession, listing: DataFrame, store: str) -> DataFrame:
     """Decode the listed files not yet stored into the packet store; one row per listed file."""
     def load(new: DataFrame):
-        packets = captures.packets_from_captures(new, with_ack_rtt=False)
+        packets = captures.packets_from_captures(new, keep=("path",))
         per_file = (captures.capture_health(new).join(new.select("path", "file_name"), "path")
                     .select("path", F.col("file_name").alias("source_file"),
                             F.col("n_frames").cast("bigint").alias("n_packets")))

@@ -141,6 +141,24 @@ FROM flow_records WHERE daddr IS NOT NULL AND stime IS NOT NULL GROUP BY ALL
 HAVING count(DISTINCT CASE WHEN trim(saddr) <> '' THEN saddr END) >= 5 AND sum(pkts) >= 50"""
 
 
+def attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each destination was under which kind of attack, from how many sources and how heavily."""
+    return analytics.attack_episodes(_records(spark, data_dir))
+
+
+ATTACK_EPISODES_SQL = """
+WITH r AS (SELECT daddr, lower(category) AS category, saddr, pkts, bytes, stime AS s,
+    CASE WHEN ltime IS NULL OR isnan(ltime) OR ltime < stime THEN stime ELSE ltime END AS e
+  FROM flow_records WHERE trim(daddr) <> '' AND stime IS NOT NULL AND NOT isnan(stime) AND lower(category) <> 'normal'),
+o AS (SELECT *, max(e) OVER (PARTITION BY daddr, category ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM r),
+n AS (SELECT *, sum(CASE WHEN latest IS NULL OR s - latest > 120 THEN 1 ELSE 0 END)
+        OVER (PARTITION BY daddr, category ORDER BY s ROWS UNBOUNDED PRECEDING) AS episode FROM o)
+SELECT daddr, category, min(s) AS episode_start, max(e) AS episode_end, CAST(count(*) AS BIGINT) AS flows,
+  CAST(count(DISTINCT CASE WHEN trim(saddr) <> '' THEN saddr END) AS BIGINT) AS sources,
+  CAST(coalesce(sum(pkts), 0) AS BIGINT) AS total_pkts, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS total_bytes
+FROM n GROUP BY daddr, category, episode"""
+
+
 def top_talkers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten source addresses that sent the most bytes."""
     return analytics.top_talkers(_records(spark, data_dir))

@@ -145,6 +145,37 @@ SELECT span.minute, CAST(coalesce(packets, 0) AS BIGINT) AS packets, CAST(coales
 FROM span LEFT JOIN agg USING (minute)"""
 
 
+def dns_domain_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per DNS domain: queries, clients, distinct names and the characters its names carry.
+
+    Many long names under one domain are how data leaves a network in DNS queries.
+    """
+    name = F.regexp_replace(F.lower("dns_qry_name"), r"\.$", "")
+    queries = (typed_packets(spark, data_dir).where("dst_port = 53").select(name.alias("name"), "ip_src")
+               .where("name <> ''").withColumn("domain", F.substring_index("name", ".", -2)))
+    carried = F.length("name") - F.length("domain")
+    dots = F.size(F.split("name", r"\.")) - F.size(F.split("domain", r"\."))
+    names = (queries.groupBy("domain", "name").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("domain").agg(F.sum("n").alias("queries"), F.count(F.lit(1)).alias("names"),
+                                    F.max(F.length("name")).alias("longest_name"),
+                                    F.sum(carried - dots).alias("carried_chars")))
+    clients = queries.groupBy("domain").agg(F.count_distinct("ip_src").alias("clients"))
+    return names.join(clients, "domain").select("domain", "queries", "clients", "names", "longest_name", "carried_chars")
+
+
+DNS_DOMAIN_PROFILES_SQL = "WITH " + TYPED_PACKETS_CTE + """,
+q AS (SELECT regexp_replace(lower(dns_qry_name), '\\.$', '') AS name, ip_src FROM typed WHERE dst_port = 53),
+d AS (SELECT name, ip_src, string_split(name, '.') AS labels FROM q WHERE name <> ''),
+l AS (SELECT name, ip_src, array_to_string(labels[-2:], '.') AS domain,
+        length(array_to_string(labels[:-3], '')) AS carried FROM d),
+n AS (SELECT DISTINCT domain, name, carried FROM l),
+c AS (SELECT domain, sum(carried) AS carried_chars FROM n GROUP BY domain)
+SELECT domain, CAST(count(*) AS BIGINT) AS queries, CAST(count(DISTINCT ip_src) AS BIGINT) AS clients,
+  CAST(count(DISTINCT name) AS BIGINT) AS names, CAST(max(length(name)) AS INTEGER) AS longest_name,
+  CAST(any_value(carried_chars) AS BIGINT) AS carried_chars
+FROM l JOIN c USING (domain) GROUP BY domain"""
+
+
 def flow_identity_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session: first packet's identity, time span, volume and rates."""
     return _flow_aggregates(spark, data_dir).select(

@@ -103,20 +103,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomic folder rename on the shared file system (the commit step)."""
-    jvm = spark.sparkContext._jvm
-    s = jvm.org.apache.hadoop.fs.Path(src)
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    fs = s.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(s, d))
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if it exists."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(hpath, False).close()
 
 
-def list_dirs(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
-    """Names of sub-folders of ``path`` starting with ``prefix`` (empty if absent)."""
+def list_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names of files and folders in ``path`` starting with ``prefix`` (empty if absent)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -125,13 +120,13 @@ def list_dirs(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     names = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
+        if name.startswith(prefix):
             names.append(name)
     return sorted(names)
 
 
 __all__ = ["local_session", "shared_dir", "run_dir", "state_dir", "cut_lineage",
-           "exists", "rename", "list_dirs", "local_path", "hash_text"]
+           "exists", "create_marker", "list_names", "local_path", "hash_text"]
 
 
 _SHIPPED: set[str] = set()

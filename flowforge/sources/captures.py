@@ -168,9 +168,11 @@ def ack_round_trips(decoded: DataFrame) -> DataFrame:
                           ((F.col("ts_us") - F.col("_last_seg.ts_us")) / F.lit(1e6)).alias("ack_rtt"))
 
 
-def packets_from_captures(listing: DataFrame, with_ack_rtt: bool = True) -> DataFrame:
+def packets_from_captures(listing: DataFrame, with_ack_rtt: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed packets (the packet table's 17 fields + source_file, pkt_seq) from capture bytes.
 
+    ``keep=("path",)`` adds the file's path, which tells files of one name in different folders apart.
+
     The decoded frames are checkpointed once so that the round-trip pass and
     the packet pass do not decode the files twice.
     """
@@ -180,4 +182,4 @@ def packets_from_captures(listing: DataFrame, with_ack_rtt: bool = True) -> Data
         decoded = decoded.join(rtt, ["path", "pkt_seq"], "left")
     else:
         decoded = decoded.withColumn("tcp_analysis_ack_rtt", F.lit(None).cast("double"))
-    return decoded.select(*PACKET_COLUMNS)
+    return decoded.select(*keep, *PACKET_COLUMNS)

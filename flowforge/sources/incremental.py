@@ -1,11 +1,12 @@
 """Restart-safe incremental loads: each input file lands exactly once.
 
-A load writes its new rows and a per-file summary into a fresh staging folder
-and then commits by renaming that folder into ``commits/`` (an atomic rename
-on HDFS and local file systems). Readers only look at ``commits/``: a run that
-stops before the rename leaves nothing visible, and the next run loads those
-files again; a run that stops after it has loaded them for good. Files are
-identified by a key column (a path or file name); committed keys are skipped.
+A load writes its new rows and a per-file summary into a folder of its own and
+then commits by creating one empty marker file with that folder's name in
+``commits/``, which every file system and object store does as a whole or not
+at all. Readers only look at folders with a marker: a run that stops before it
+leaves nothing visible, and the next run loads those files again; a run that
+stops after it has loaded them for good. Files are identified by a key column
+(a path or file name); committed keys are skipped.
 """
 
 from __future__ import annotations
@@ -16,18 +17,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowforge.session import list_dirs, rename
+from flowforge.session import create_marker, list_names
 
 COMMITS = "commits"
-STAGING = "_staging"
+LOADS = "loads"
 
 
 def committed(spark: SparkSession, store: str, part: str) -> DataFrame | None:
-    """All committed rows of ``part`` (``rows`` or ``files``), or None before the first commit."""
-    runs = list_dirs(spark, f"{store}/{COMMITS}", prefix="run-")
+    """All committed rows of ``part`` (``rows`` or ``files``), or None before the first commit.
+
+    Columns that only some loads have are missing in the others' rows.
+    """
+    runs = list_names(spark, f"{store}/{COMMITS}", prefix="run-")
     if not runs:
         return None
-    return spark.read.parquet(*[f"{store}/{COMMITS}/{r}/{part}" for r in runs])
+    return spark.read.option("mergeSchema", True).parquet(*[f"{store}/{LOADS}/{r}/{part}" for r in runs])
 
 
 def load_new_files(spark: SparkSession, store: str, arriving: DataFrame, key: str,
@@ -35,7 +39,7 @@ def load_new_files(spark: SparkSession, store: str, arriving: DataFrame, key: st
     """Load the ``arriving`` files whose ``key`` is not committed yet; returns how many.
 
     ``load(new_files)`` returns ``(rows, files)``: the rows to store and one
-    summary row per new file (with ``key``). Both are written to staging and
+    summary row per new file (with ``key``). Both are written and
     committed together.
     """
     done = committed(spark, store, "files")
@@ -44,12 +48,11 @@ def load_new_files(spark: SparkSession, store: str, arriving: DataFrame, key: st
     if n_new == 0:
         return 0
     run = f"run-{uuid.uuid4().hex}"
-    staging = f"{store}/{STAGING}/{run}"
+    folder = f"{store}/{LOADS}/{run}"
     rows, files = load(new)
-    rows.write.mode("errorifexists").parquet(f"{staging}/rows")
-    files.write.mode("errorifexists").parquet(f"{staging}/files")
-    if not rename(spark, staging, f"{store}/{COMMITS}/{run}"):
-        raise OSError(f"could not commit {staging}")
+    rows.write.mode("errorifexists").parquet(f"{folder}/rows")
+    files.write.mode("errorifexists").parquet(f"{folder}/files")
+    create_marker(spark, f"{store}/{COMMITS}/{run}")
     return n_new
 
 

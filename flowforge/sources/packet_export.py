@@ -61,12 +61,13 @@ def typed_field(name: str):
     return present_text(name)
 
 
-def type_packets(export: DataFrame) -> DataFrame:
-    """Typed packets from the text export; ports unified (TCP if valid, else UDP)."""
+def type_packets(export: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed packets from the text export; ports unified (TCP if valid, else UDP). ``keep`` names columns to pass on."""
     df = standardize_names(export)
     tcp_src, tcp_dst = typed_field("tcp_srcport"), typed_field("tcp_dstport")
     udp_src, udp_dst = typed_field("udp_srcport"), typed_field("udp_dstport")
     return df.select(
+        *keep,
         F.col("source_file"),
         F.col("pkt_seq").cast("bigint").alias("pkt_seq"),
         typed_field("frame_time_epoch").alias("ts_us"),

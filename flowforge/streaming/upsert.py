@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowforge.session import list_dirs
+from flowforge.session import list_names
 from flowforge.sources.tables import read_table, table_path
 
 FILES_PER_BATCH = 1000
@@ -45,7 +45,7 @@ def run_partial_sums(rows: DataFrame, summarise: Callable[[DataFrame], DataFrame
 def merged(spark: SparkSession, sink: str, key: Sequence[str], merges: dict[str, Callable[[str], Column]],
            schema: str) -> DataFrame:
     """One row per ``key`` with each column's parts merged; ``schema`` describes a sink without batches."""
-    if not list_dirs(spark, sink, prefix="batch="):
+    if not list_names(spark, sink, prefix="batch="):
         return spark.createDataFrame([], schema)
     parts = spark.read.schema(schema).parquet(sink)
     return parts.groupBy(*key).agg(*[merge(c).alias(c) for c, merge in merges.items()])

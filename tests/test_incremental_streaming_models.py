@@ -19,7 +19,7 @@ def test_flow_import_survives_a_stop(spark, sf0001, scratch, monkeypatch):
     def stop(*_):
         raise RuntimeError("stopped before commit")
 
-    monkeypatch.setattr(incremental, "rename", stop)
+    monkeypatch.setattr(incremental, "create_marker", stop)
     with pytest.raises(RuntimeError):
         incremental_import.import_new_files(spark, records, store)
     monkeypatch.undo()
@@ -32,6 +32,16 @@ def test_flow_import_survives_a_stop(spark, sf0001, scratch, monkeypatch):
     assert stored.count() == records.count()
 
 
+def test_loads_with_different_columns_are_read_together(spark, scratch):
+    store = f"{scratch}/store"
+    first = spark.createDataFrame([(1, "a.csv", "Normal")], "pkSeqID long, csv_file string, category string")
+    second = spark.createDataFrame([(2, "b.csv", "DoS", "x")], "pkSeqID long, csv_file string, category string, smac string")
+    incremental_import.import_new_files(spark, first, store)
+    incremental_import.import_new_files(spark, second, store)
+    rows = incremental.committed(spark, store, "rows").orderBy("session_id").select("session_id", "smac", "is_attack")
+    assert [tuple(r) for r in rows.collect()] == [(1, None, 0), (2, "x", 1)]
+
+
 def test_capture_ingest_adds_new_files_once(spark, sf0001, scratch):
     from flowforge.sources import captures
     listing = captures.capture_listing(spark.read.parquet(f"{sf0001}/capture_files.parquet"))
@@ -42,7 +52,8 @@ def test_capture_ingest_adds_new_files_once(spark, sf0001, scratch):
     capture_jobs.ingest_captures(spark, listing, store)
     stored = incremental.committed(spark, store, "rows")
     assert stored.count() == sum(r.n_packets for r in out)
-    assert stored.groupBy("source_file", "pkt_seq").count().where("count > 1").count() == 0
+    assert stored.where("tcp_analysis_ack_rtt >= 0").count() > 0
+    assert stored.groupBy("path", "pkt_seq").count().where("count > 1").count() == 0
 
 
 def test_streams_equal_batch(spark, sf0001):
