@@ -1,11 +1,13 @@
-"""Anomaly jobs over the flow table: features are its min-max scaled columns, missing as 0."""
+"""Anomaly and attack classification jobs over the flow table; anomaly features are its min-max scaled columns, missing as 0."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowforge.operators import anomaly
+from flowforge.operators import anomaly, classifier, scaling
 from flowforge.plans.flow_batch import minmax_scaled_batch
+from flowforge.session import run_dir
+from flowforge.sources.tables import read_table
 
 
 def _features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -33,3 +35,20 @@ def pca_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruction error from the top 3 principal components per flow."""
     feats, cols = _features(spark, data_dir)
     return anomaly.pca_scores(feats, "session_id", cols)
+
+
+def attack_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flow's attack category as told by a model that has not seen the flow.
+
+    The run's folder gets the predictions, precision and recall per label, and a
+    model of all flows for scoring new ones.
+    """
+    flows = read_table(spark, data_dir, "flow_batch")
+    told, model = classifier.cross_predict(flows, "session_id", "label", scaling.scaled_columns(flows))
+    out = run_dir(spark, "attack_classifier")
+    told.write.parquet(f"{out}/predictions")
+    told = spark.read.schema(told.schema).parquet(f"{out}/predictions")
+    classifier.quality(told, "label").write.parquet(f"{out}/quality")
+    if model:
+        model.save(f"{out}/model")
+    return told

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowforge.operators import flows as flow_ops
 from flowforge.plans.etl import feature_job, label_flows
-from flowforge.session import run_dir, state_dir
+from flowforge.session import cut_lineage, run_dir, state_dir
 from flowforge.sources import captures, incremental
 from flowforge.sources.tables import read_table, table_path
 
@@ -49,7 +49,9 @@ def capture_flow_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tcp_ack_rtt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per counted TCP acknowledgement: the segment it first acknowledges and the round trip (s)."""
-    frames = captures.decoded_frames(_listing(spark, data_dir))
+    frames = cut_lineage(captures.decoded_frames(_listing(spark, data_dir), dns_names=False).select(
+        "path", "source_file", "pkt_seq", "ts_us", "ip_src", "ip_dst", "src_port", "dst_port",
+        "tcp_flags", "tcp_seq", "tcp_ack", "tcp_payload_len"))
     return captures.ack_round_trips(frames).select("source_file", "pkt_seq", "acked_seq", "ack_rtt")
 
 

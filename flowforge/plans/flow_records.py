@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowforge.operators import analytics
+from flowforge.session import run_dir
 from flowforge.sources import flow_csv
 from flowforge.sources.tables import read_table
 
@@ -35,7 +36,8 @@ FROM flow_records"""
 
 
 def flow_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per imported file: rows, rows cleaning would drop by reason, bad ports, missing labels."""
+    """Per imported file: rows, rows cleaning would drop by reason, bad ports, missing labels. The rows are stored apart."""
+    flow_csv_quarantine(spark, data_dir).write.parquet(run_dir(spark, "flow_csv_validation") + "/rejected")
     return flow_csv.validation(_records(spark, data_dir))
 
 

@@ -9,6 +9,7 @@ from flowforge.functions.flow import attack_flag, label_from_name
 from flowforge.operators import cleaning, flows
 from flowforge.plans.common_sql import (FLOW_BASE_CTE, LABEL_CASE, SESSIONS_CTE,
                                         TYPED_PACKETS_CTE)
+from flowforge.session import cut_lineage, run_dir
 from flowforge.sources import packet_export
 from flowforge.sources.tables import read_table
 
@@ -38,8 +39,10 @@ PACKET_TYPING_SQL = "WITH " + TYPED_PACKETS_CTE + "\nSELECT * FROM typed"
 
 
 def packet_field_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per exported field: rows, missing, invalid and valid values."""
-    return packet_export.field_validation(read_table(spark, data_dir, "packet_fields"))
+    """Per exported field: rows, missing, invalid and valid values. Rows with invalid fields are stored apart."""
+    export = read_table(spark, data_dir, "packet_fields")
+    packet_export.invalid_rows(export).write.parquet(run_dir(spark, "packet_field_validation") + "/rejected")
+    return packet_export.field_validation(export)
 
 
 def packet_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,8 +327,10 @@ SELECT session_id, source_file, {LABEL_CASE.format(c='source_file')} AS label,
 
 
 def flow_validity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per session: whether cleaning keeps it, and the first reason if not."""
-    return cleaning.validity(_flow_aggregates(spark, data_dir)).select("session_id", "kept", "reason")
+    """Per session: whether cleaning keeps it, and the first reason if not. Dropped sessions are stored apart."""
+    judged = cut_lineage(cleaning.validity(_flow_aggregates(spark, data_dir)))
+    judged.where(~F.col("kept")).write.parquet(run_dir(spark, "flow_validity") + "/rejected")
+    return judged.select("session_id", "kept", "reason")
 
 
 def flow_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
