@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowforge.llm.storage import stored
+from flowforge.session import list_names
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -21,16 +22,18 @@ class DigestIndex:
     """A table of digests seen so far, bucketed and sorted by digest, kept at ``path``.
 
     Opening the same path later, also from another session, continues the
-    index. Its side of every join needs no shuffle, since the files are
-    already bucketed.
+    index with the number of buckets that it began with. Its side of every join
+    needs no shuffle, since the files are already bucketed.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None, id_type: str = "bigint"):
         self.spark = spark
         self.table = f"digests_{uuid.uuid4().hex}"
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        begun = list_names(spark, path, prefix="buckets-")
+        self.buckets = (int(begun[0].removeprefix("buckets-")) if begun
+                        else buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
         spark.sql(f"CREATE TABLE {self.table} (digest BINARY, keep_id {id_type}) USING parquet "
-                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{path}'")
+                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{path}/buckets-{self.buckets}'")
 
     def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Decide about every row of ``docs`` and append its new texts to the index.

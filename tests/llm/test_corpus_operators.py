@@ -73,7 +73,7 @@ def test_exact_duplicates_and_a_second_batch(spark, docs, scratch):
         assert row.kept == (row.doc_id == row.keep_id)
     assert sorted(map(str, index.add(docs).collect())) == sorted(map(str, first))  # the same batch sent again
     index.close()
-    later = DigestIndex(spark, f"{scratch}/index", buckets=4)
+    later = DigestIndex(spark, f"{scratch}/index", buckets=7)  # the index keeps its four
     new = spark.createDataFrame([(900, "one", "a", ""), (901, "never seen", "a", "")], DOCS)
     assert {r.doc_id: r.kept for r in later.add(new).collect()} == {900: False, 901: True}
     assert later.add(new.limit(0)).count() == 0
