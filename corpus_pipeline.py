@@ -6,6 +6,7 @@ kept, and returns a DataFrame; its result is written as Parquet before the next
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +20,17 @@ ROW = "__row_identity"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with an identity for each row that sorts by document id, so that missing and repeated ids are no trouble."""
-    identity = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.monotonically_increasing_id().alias("n"))
-    return stored(docs.withColumn(ROW, identity), "numbered")
+    """``docs`` with an identity for each row that sorts by document id, so that missing and repeated ids are no trouble.
+
+    A row of a Parquet file is known by the file and its position there; documents from elsewhere are written first.
+    """
+    try:
+        docs.select(docs.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        docs = stored(docs, "documents")
+    place = docs.metadataColumn("_metadata")
+    place = F.struct(place["file_path"].alias("file"), place["row_index"].alias("row"))
+    return docs.withColumn(ROW, F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", place.alias("n")))
 
 
 def _chosen(numbered: DataFrame, decisions: DataFrame, keep: Column) -> DataFrame:
@@ -55,7 +64,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources' words come to their target weights."""
     numbered = _numbered(docs)
-    copies = (mixing.mix(numbered, id_col=ROW).where("copies > 0")
+    copies = (mixing.mix(numbered, id_col=ROW, draw_col="doc_id").where("copies > 0")
               .select(F.col("doc_id.n").alias("mixed_n"), F.explode(F.sequence(F.lit(1), "copies"))))
     joined = numbered.alias("docs").join(copies.alias("mix"), F.col(f"docs.{ROW}.n") == F.col("mix.mixed_n"))
     return joined.select("docs.*").drop(ROW)

@@ -36,19 +36,23 @@ def source_targets(sources: DataFrame, max_repeats: float = 3.0) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: float = 3.0, seed: int = 42,
-        id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+        id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+        draw_col: str | None = None) -> DataFrame:
     """How often the mix takes each document: ``doc_id, size, source_size, target, taken, copies``.
 
     Sources in code-point order, a missing name last, have ``weights`` in turn.
     Every document of a source has the same expected copies, target through
     size. These are summed along the source, ordered by document size, from
     one random offset; a document is taken once per whole number that its part of the sum
-    crosses. Ordering by size keeps the words taken within about a document of the target. Copies never exceed ``max_repeats`` rounded up. Documents
-    without words take none; so does a source that holds only such. Rows
-    that repeat count as rows of their own. The same rows and seed give the same mix.
+    crosses. Ordering by size keeps the words taken within about a document of the target;
+    a hash of ``draw_col``, the id if not given, orders equal sizes. Copies never exceed
+    ``max_repeats`` rounded up. Documents without words take none; so does a source that
+    holds only such. Rows that repeat count as rows of their own. The same rows and seed
+    give the same mix.
     """
     sized = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                               word_count(F.col(text_col)).alias("size")), "sizes")
+                               word_count(F.col(text_col)).alias("size"),
+                               F.xxhash64(F.lit(seed), F.col(draw_col or id_col).cast("string")).alias("draw")), "sizes")
     totals = sorted_slices(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "sources", "source")
     place = Window.partitionBy("slice").orderBy(F.col("source").asc_nulls_last())
     start = F.coalesce(F.sum("n").over(before()), F.lit(0))
@@ -62,8 +66,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: fl
         "weight", F.element_at(cycle, (F.col("rank") % len(weights) + 1).cast("int")))
     targets = source_targets(stored(ranked.select("source", "source_size", "weight"), "weights"), max_repeats)
 
-    ordered = sorted_slices(sized.withColumn("draw", F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"))),
-                            "mix-order", "source", "size", "draw")
+    ordered = sorted_slices(sized, "mix-order", "source", "size", "draw")
     counts = ordered.groupBy("slice", "source").agg(F.count("*").alias("n"))
     starts = counts.withColumn("start", F.coalesce(F.sum("n").over(before("source")), F.lit(0))).alias("s")
     plan = starts.join(targets.alias("t"), F.expr("s.source <=> t.source")).select(

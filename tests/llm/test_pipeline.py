@@ -40,6 +40,16 @@ def test_stages(spark, tables):
     assert pipeline.encode_texts(spark, docs, tables).where("NOT exact").count() == 0
 
 
+def test_documents_from_files_give_the_same_rows(spark, tables, scratch):
+    docs = make(spark)
+    docs.repartition(3).write.parquet(f"{scratch}/docs")
+    files = spark.read.parquet(f"{scratch}/docs")
+    for stage in (pipeline.drop_exact_copies, pipeline.drop_near_copies, pipeline.mix_sources):
+        ids = [sorted(r.doc_id for r in stage(spark, d, tables).where("doc_id IS NOT NULL AND doc_id <> 3").collect())
+               for d in (docs, files)]
+        assert ids[0] == ids[1]
+
+
 def test_stages_take_an_empty_table(spark, tables):
     for _, stage in pipeline.STAGES:
         assert stage(spark, make(spark).limit(0), tables).count() == 0
