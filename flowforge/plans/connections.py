@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowforge.operators import analytics, cleaning, hosts, scaling, splitting
-from flowforge.session import run_dir
+from flowforge.session import cut_lineage, run_dir
 from flowforge.sources.tables import read_table
 
 COUNT_COLUMNS = ("frame_len", "bytes_fwd", "bytes_bwd", "packets_fwd", "packets_bwd")
@@ -94,25 +94,27 @@ def approx_unique_dst(spark: SparkSession, data_dir: str) -> DataFrame:
     return hosts.approx_unique_dst(_conns(spark, data_dir))
 
 
+def _standardised(split: DataFrame, cols: list[str], job: str) -> dict[str, Column]:
+    """(x - mean) / (sd + 1e-6) per column, with mean and sample sd of the training rows (0 if undefined).
+
+    The saved scaler holds the divisors, so that applying it gives the same values.
+    """
+    spark = split.sparkSession
+    fitted = scaling.fit_scaler(split.where(F.col("split") == "train"), cols, scaling.ZSCORE).collect()
+    rows = [r.asDict() | {"mean": r["mean"] or 0.0, "sd": (r["sd"] or 0.0) + ZSCORE_EPSILON} for r in fitted]
+    scaling.save_scaler(spark.createDataFrame(rows, scaling.SCALER_SCHEMA), f"{run_dir(spark, job)}/scaler")
+    return {r["column"]: (F.col(r["column"]).cast("double") - F.lit(r["mean"])) / F.lit(r["sd"]) for r in rows}
+
+
 def train_fitted_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """80/20 split of connections; count columns z-scored with train-only statistics.
+    """80/20 split of connections; count columns z-scored with train-only statistics, missing counts as 0.
 
-    Missing counts become 0 first. x' = (x - mean) / (sd + 1e-6), mean and sample
-    sd over train rows (sd 0 if undefined). The fitted table is saved.
+    The fitted table is saved next to the run.
     """
-    conns = cleaning.fill_zero(_conns(spark, data_dir), list(COUNT_COLUMNS))
-    split = splitting.train_test_split(conns, ["conn_id"])
-    split = split.persist()
-    stats = scaling.fit_scaler(split.where(F.col("split") == "train"), list(COUNT_COLUMNS), scaling.ZSCORE)
-    rows = stats.collect()
-    scaling.save_scaler(spark.createDataFrame(rows, scaling.SCALER_SCHEMA),
-                        f"{run_dir(spark, 'train_fitted_zscore')}/scaler")
-    exprs = {}
-    for r in rows:
-        mean = r["mean"] if r["mean"] is not None else 0.0
-        sd = r["sd"] if r["sd"] is not None else 0.0
-        exprs[r["column"]] = (F.col(r["column"]).cast("double") - F.lit(mean)) / F.lit(sd + ZSCORE_EPSILON)
-    return split.select("conn_id", "split", *[exprs[c].alias(c) for c in COUNT_COLUMNS])
+    conns = cleaning.fill_zero(_conns(spark, data_dir), list(COUNT_COLUMNS)).select("conn_id", *COUNT_COLUMNS)
+    split = cut_lineage(splitting.train_test_split(conns, ["conn_id"]))
+    scaled = _standardised(split, list(COUNT_COLUMNS), "train_fitted_zscore")
+    return split.select("conn_id", "split", *[scaled[c].alias(c) for c in COUNT_COLUMNS])
 
 
 ENHANCED_EXCLUDE = ("conn_id", "timestamp", "window", "split")
@@ -121,17 +123,10 @@ ENHANCED_EXCLUDE = ("conn_id", "timestamp", "window", "split")
 def enhanced_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enhanced connection features: ratios, host windows, host gaps, zero fill, 80/20 split, train-fitted z-scores.
 
-    Every numeric feature except ids, time, bucket and split is standardised as
-    (x - mean) / (sd + 1e-6) with mean and sample sd of the training rows; the
-    fitted table is saved next to the run.
+    Every numeric feature except ids, time, bucket and split is standardised with
+    statistics of the training rows; the fitted table is saved next to the run.
     """
-    feats = hosts.enhanced_features(_conns(spark, data_dir))
-    filled = cleaning.fill_zero(feats)
-    split = splitting.train_test_split(filled, ["conn_id"]).persist()
+    filled = cleaning.fill_zero(hosts.enhanced_features(_conns(spark, data_dir)))
+    split = cut_lineage(splitting.train_test_split(filled, ["conn_id"]))
     cols = [c for c in cleaning.numeric_columns(split) if c not in ENHANCED_EXCLUDE]
-    rows = scaling.fit_scaler(split.where(F.col("split") == "train"), cols, scaling.ZSCORE).collect()
-    scaling.save_scaler(spark.createDataFrame(rows, scaling.SCALER_SCHEMA),
-                        f"{run_dir(spark, 'enhanced_pipeline')}/scaler")
-    exprs = {r["column"]: (F.col(r["column"]).cast("double") - F.lit(r["mean"] or 0.0))
-             / F.lit((r["sd"] or 0.0) + ZSCORE_EPSILON) for r in rows}
-    return split.withColumns(exprs)
+    return split.withColumns(_standardised(split, cols, "enhanced_pipeline"))

@@ -136,9 +136,9 @@ def ack_round_trips(decoded: DataFrame) -> DataFrame:
     A segment (payload, SYN or FIN) expects the ack number (seq + payload + SYN +
     FIN) mod 2^32 from the opposite direction. Segments and acknowledgements are
     put side by side per (file, direction, expected number) and ordered by
-    (time, position): an acknowledgement counts when a segment precedes it and
-    no other acknowledgement lies between them; its segment is the latest one
-    before it. No pairs are enumerated.
+    (time, position): an acknowledgement counts when the event just before it is
+    a segment, which is then the one it acknowledges. A one-way transfer repeats
+    one number in all its frames, so each second is ordered on its own first.
     """
     tcp = decoded.where(F.col("tcp_flags").isNotNull() & F.col("ip_src").isNotNull()
                         & F.col("ts_us").isNotNull())
@@ -153,19 +153,21 @@ def ack_round_trips(decoded: DataFrame) -> DataFrame:
            .select("path", "source_file", F.col("ip_dst").alias("a_ip"), F.col("ip_src").alias("b_ip"),
                    F.col("dst_port").alias("a_port"), F.col("src_port").alias("b_port"),
                    F.col("tcp_ack").alias("num"), "ts_us", "pkt_seq", F.lit(False).alias("is_seg")))
-    events = seg.unionByName(ack)
     key = ["path", "a_ip", "b_ip", "a_port", "b_port", "num"]
-    before = (Window.partitionBy(*key).orderBy("ts_us", "pkt_seq", F.desc("is_seg"))
-              .rowsBetween(Window.unboundedPreceding, -1))
-    seg_pos = F.struct("ts_us", "pkt_seq")
-    with_prev = (events
-                 .withColumn("_last_seg", F.max(F.when(F.col("is_seg"), seg_pos)).over(before))
-                 .withColumn("_last_ack", F.max(F.when(~F.col("is_seg"), seg_pos)).over(before)))
-    counted = with_prev.where(~F.col("is_seg") & F.col("_last_seg").isNotNull()
-                              & (F.col("_last_ack").isNull() | (F.col("_last_ack") < F.col("_last_seg"))))
+    order = ["ts_us", "pkt_seq", F.desc("is_seg")]
+    event = F.struct("is_seg", "ts_us", "pkt_seq")
+    second = Window.partitionBy(*key, "second").orderBy(*order)
+    events = (seg.unionByName(ack).withColumn("second", F.floor(F.col("ts_us") / 1_000_000))
+              .withColumn("before", F.lag(event).over(second))
+              .withColumn("is_last", F.lead("is_seg").over(second).isNull()))
+    # The first event of a second follows the last one of an earlier second; both are kept for this.
+    kept = events.where(F.col("before").isNull() | F.col("is_last") | (F.col("before.is_seg") & ~F.col("is_seg")))
+    earlier = F.lag(event).over(Window.partitionBy(*key).orderBy(*order))
+    counted = (kept.withColumn("before", F.coalesce("before", earlier))
+               .where(F.col("before.is_seg") & ~F.col("is_seg")))
     return counted.select("path", "source_file", "pkt_seq",
-                          F.col("_last_seg.pkt_seq").alias("acked_seq"),
-                          ((F.col("ts_us") - F.col("_last_seg.ts_us")) / F.lit(1e6)).alias("ack_rtt"))
+                          F.col("before.pkt_seq").alias("acked_seq"),
+                          ((F.col("ts_us") - F.col("before.ts_us")) / F.lit(1e6)).alias("ack_rtt"))
 
 
 def packets_from_captures(listing: DataFrame, with_ack_rtt: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:

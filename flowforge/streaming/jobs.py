@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flowforge.functions.flow import flow_key
 from flowforge.functions.parse import blank_to_null
 from flowforge.operators import scaling
-from flowforge.session import state_dir
+from flowforge.session import cut_lineage, list_names, state_dir
 from flowforge.sources.packet_export import type_packets
 from flowforge.sources.tables import read_table, table_path
 from flowforge.streaming.upsert import merged, run_partial_sums, table_stream
@@ -120,15 +120,34 @@ def stitch_sessions(buckets: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFra
             .drop("_session"))
 
 
+def append_closed(sessions: DataFrame, path: str, gap_us: int = SESSION_GAP_US) -> None:
+    """Append the sessions that ended longer than the timeout before the newest one to the table at ``path``.
+
+    A session is appended once, also when a stopped run is repeated. If a late packet
+    changes a stored session, its new form is appended too; of forms that overlap the one with most packets holds.
+    """
+    spark = sessions.sparkSession
+    newest = sessions.agg(F.max("session_end")).first()[0]
+    closed = sessions.where(F.col("session_end") < F.lit(newest) - gap_us)
+    if any(name.endswith(".parquet") for name in list_names(spark, path)):
+        closed = closed.subtract(spark.read.schema(sessions.schema).parquet(path))
+    closed.write.mode("append").parquet(path)
+
+
 def stream_packet_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions of the streamed packet export (any order and batching), 120 s idle timeout."""
+    """Sessions of the streamed packet export (any order and batching), 120 s idle timeout.
+
+    Closed sessions are also appended to the table ``closed_sessions`` in the job's folder.
+    """
     sink, ckpt = _dirs(spark, "stream_packet_sessions", data_dir, "packet_fields")
     packets = type_packets(table_stream(spark, data_dir, "packet_fields"))
     run_partial_sums(packets, packet_minute_updates, sink, ckpt)
     buckets = merged(spark, sink, ["flow_id", "ev"],
                      {"first_us": F.min, "last_us": F.max, "pkts": F.sum, "bytes": F.sum},
                      "flow_id string, ev timestamp, first_us bigint, last_us bigint, pkts bigint, bytes bigint")
-    return stitch_sessions(buckets)
+    sessions = cut_lineage(stitch_sessions(buckets))
+    append_closed(sessions, f"{state_dir(spark, 'stream_packet_sessions', table_path(data_dir, 'packet_fields'))}/closed_sessions")
+    return sessions
 
 
 def scale_stream(flows: DataFrame, scaler_rows: list) -> DataFrame:

@@ -109,3 +109,21 @@ def test_ack_round_trips(listing):
     rtt = captures.ack_round_trips(captures.decoded_frames(listing)).collect()
     pairs = sorted((r.source_file, r.pkt_seq, r.acked_seq) for r in rtt)
     assert ("a b+c.pcap", 2, 1) in pairs and ("a b+c.pcap", 3, 2) in pairs
+
+
+def test_round_trips_across_seconds(spark):
+    """Segments (up) and acknowledgements (down) of one number, made up, against a plain walk in time order."""
+    import random
+    draw = random.Random(4)
+    rows, want, last = [], [], None
+    for seq, ts in enumerate(sorted(draw.randrange(8_000_000) for _ in range(300)), 1):
+        up = draw.random() < 0.4
+        ends = ("a", "b", 1, 2) if up else ("b", "a", 2, 1)
+        rows.append(("f", "f", seq, ts, *ends, 0 if up else 16, 100, 110, 10 if up else 0))
+        if not up and last:
+            want.append((seq, last[0], (ts - last[1]) / 1e6))
+        last = (seq, ts) if up else None
+    frames = spark.createDataFrame(rows, "path string, source_file string, pkt_seq long, ts_us long, ip_src string, ip_dst string, "
+                                         "src_port int, dst_port int, tcp_flags int, tcp_seq long, tcp_ack long, tcp_payload_len int")
+    got = sorted((r.pkt_seq, r.acked_seq, r.ack_rtt) for r in captures.ack_round_trips(frames).collect())
+    assert got == want

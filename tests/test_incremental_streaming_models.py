@@ -136,3 +136,32 @@ def test_enhanced_pipeline_fits_on_train_only(spark, sf0001):
     train = out[out.split == "train"]
     for c in ("bytes_fwd", "bytes_ratio", "conn_count", "iat"):
         assert abs(train[c].mean()) < 1e-6
+
+
+def test_closed_sessions_are_appended_once(spark, scratch):
+    from flowforge.streaming.jobs import append_closed
+    schema = "flow_id string, session_start bigint, session_end bigint, pkt_count bigint, byte_count bigint"
+    minute, path = 60_000_000, f"{scratch}/closed"
+    old, open_one = ("a", 0, minute, 3, 30), ("b", 8 * minute, 9 * minute, 1, 10)
+    append_closed(spark.createDataFrame([], schema), path)
+    for _ in range(2):
+        append_closed(spark.createDataFrame([old, open_one], schema), path)
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [old]
+    late = ("a", 0, 2 * minute, 4, 40)
+    append_closed(spark.createDataFrame([late, open_one, ("c", 20 * minute, 20 * minute, 1, 1)], schema), path)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [old, late, open_one]
+
+
+def test_saved_connection_scaler_gives_the_same_values(spark, scratch):
+    from flowforge.operators import scaling
+    from flowforge.plans import connections
+    rows = [(i, 100 + i % 7, i * i, i % 3, None if i % 5 else i, 4) for i in range(100)]
+    cols = connections.COUNT_COLUMNS
+    spark.createDataFrame(rows, "conn_id long, " + ", ".join(f"{c} long" for c in cols)).write.parquet(f"{scratch}/conn_log.parquet")
+    got = connections.train_fitted_zscore(spark, scratch).toPandas().sort_values("conn_id")
+    assert (got["split"] == "train").sum() == 80
+    plain = spark.read.parquet(f"{scratch}/conn_log.parquet").fillna(0).toPandas().sort_values("conn_id")
+    train = plain[(got["split"] == "train").to_numpy()]
+    for c in cols:
+        want = (plain[c] - train[c].mean()) / (train[c].std() + 1e-6)
+        assert abs(got[c].to_numpy() - want.to_numpy()).max() < 1e-9
