@@ -2,10 +2,10 @@
 
 Rows are ordered by a seeded 64-bit hash of an id (then the id), which does
 not depend on row order or partitioning. A global ``row_number`` would run in
-one task, so instead the hash space is cut into buckets: counting rows per
-(stratum, bucket) gives every bucket's offset, rows of buckets that lie wholly
-on one side of a cut are assigned directly, and only the few buckets that
-straddle a cut are ranked, within themselves.
+one task, so instead the hashes are cut into ranges: counting ids per (stratum,
+range) tells in which range a cut falls, and only that range is ranked. This
+gives the last id of every split, and whole rows are then assigned by
+comparing their own id with it; they are not shuffled.
 """
 
 from __future__ import annotations
@@ -16,58 +16,70 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowforge.session import cut_lineage
+
 DEFAULT_SEED = 42
-BUCKETS = 4096
+RANGE_BITS = 16
+MAX_BROADCAST_STRATA = 100_000
 
 
-def _order_key(id_cols: Sequence[str], seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), *id_cols)
+def _last_keys(narrow: DataFrame, fractions: Sequence[float]) -> DataFrame:
+    """Per stratum ``_s`` and cut i: ``_last_i`` with the key of the cut's last row, how many rows share it and how many of them to take."""
+    ranged = narrow.withColumn("_r", F.shiftright("_k.h", 64 - RANGE_BITS))
+    before = Window.partitionBy("_s").orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (ranged.groupBy("_s", "_r").agg(F.count(F.lit(1)).alias("_cnt"))
+              .withColumn("_n", F.sum("_cnt").over(Window.partitionBy("_s")))
+              .withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0))))
+    # Cut points in exact integer arithmetic: floor(n * p / q).
+    ratios = [Fraction(str(f)) for f in fractions]
+    cuts = F.array(*[F.struct(F.lit(i).alias("i"), F.expr(f"(_n * {r.numerator}) div {r.denominator}").alias("at"))
+                     for i, r in enumerate(ratios)])
+    hit = (counts.withColumn("_c", F.explode(cuts))
+           .where((F.col("_before") < F.col("_c.at")) & (F.col("_c.at") <= F.col("_before") + F.col("_cnt")))
+           .select("_s", "_r", F.col("_c.i").alias("_i"), (F.col("_c.at") - F.col("_before")).alias("_rank")))
+    upto = F.sum("times").over(Window.partitionBy("_s", "_i").orderBy("_k"))
+    ranked = (ranged.join(hit, ["_s", "_r"]).groupBy("_s", "_i", "_rank", "_k").agg(F.count(F.lit(1)).alias("times"))
+              .withColumn("take", F.col("_rank") - upto + F.col("times"))
+              .where(F.col("take").between(1, F.col("times"))))
+    return ranked.groupBy("_s").agg(*[F.max(F.when(F.col("_i") == i, F.struct("_k", "times", "take"))).alias(f"_last_{i}")
+                                      for i in range(len(ratios))])
 
 
 def exact_split(df: DataFrame, id_cols: Sequence[str], fractions: Sequence[float],
                 names: Sequence[str], strata: str | None = None, seed: int = DEFAULT_SEED,
-                buckets: int = BUCKETS, out: str = "split") -> DataFrame:
+                out: str = "split") -> DataFrame:
     """Add ``out``: per stratum with n rows, the first floor(c_i n) rows go to split i.
 
     ``fractions`` are cumulative cut points (e.g. ``[0.7, 0.85]``), ``names``
     has one more entry than ``fractions``. NULL strata form their own stratum.
+    Rows that share an id at a cut are dealt to both sides, so sizes stay exact.
     """
     if len(names) != len(fractions) + 1:
         raise ValueError("names needs one entry more than fractions")
-    h = _order_key(id_cols, seed)
-    stratum = F.struct(F.col(strata)) if strata else F.lit(0)
-    tagged = (df.withColumn("_h", h).withColumn("_s", stratum)
-              .withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets))))
-    counts = tagged.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_cnt"))
-    ws = Window.partitionBy("_s")
-    wb = ws.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (counts.withColumn("_n", F.sum("_cnt").over(ws))
-               .withColumn("_before", F.coalesce(F.sum("_cnt").over(wb), F.lit(0))))
-    # Cut points in exact integer arithmetic: floor(n * p / q).
-    ratios = [Fraction(str(f)) for f in fractions]
-    cuts = [F.expr(f"(_n * {r.numerator}) div {r.denominator}") for r in ratios]
-    # A bucket is ranked only if a cut falls strictly inside it.
-    straddles = None
-    for cut in cuts:
-        inside = (F.col("_before") < cut) & (cut < F.col("_before") + F.col("_cnt"))
-        straddles = inside if straddles is None else (straddles | inside)
-    offsets = offsets.withColumn("_rank_me", straddles).withColumn("_cuts", F.array(*cuts))
-    joined = tagged.join(offsets.select("_s", "_b", "_before", "_cnt", "_rank_me", "_cuts"),
-                         ["_s", "_b"], "inner")
-
-    def assign(pos: Column) -> Column:
-        expr = None
-        for i, name in enumerate(names[:-1]):
-            cond = pos <= F.col("_cuts")[i]
-            expr = F.when(cond, name) if expr is None else expr.when(cond, name)
-        return expr.otherwise(names[-1]) if expr is not None else F.lit(names[-1])
-
-    whole = joined.where(~F.col("_rank_me")).withColumn(out, assign(F.col("_before") + F.col("_cnt")))
-    wr = Window.partitionBy("_s", "_b").orderBy("_h", *id_cols)
-    ranked = (joined.where(F.col("_rank_me"))
-              .withColumn(out, assign(F.col("_before") + F.row_number().over(wr))))
-    drop = ["_h", "_s", "_b", "_before", "_cnt", "_rank_me", "_cuts"]
-    return whole.drop(*drop).unionByName(ranked.drop(*drop))
+    key = F.struct(F.xxhash64(F.lit(seed), *id_cols).alias("h"), *id_cols)
+    tagged = df.withColumn("_k", key).withColumn("_s", F.struct((F.col(strata) if strata else F.lit(0)).alias("s")))
+    lasts = cut_lineage(_last_keys(tagged.select("_s", "_k"), fractions))
+    columns = [F.col(f"_last_{i}") for i in range(len(fractions))]
+    joined = tagged.join(F.broadcast(lasts) if lasts.count() <= MAX_BROADCAST_STRATA else lasts, "_s", "left")
+
+    def assigned(rows: DataFrame, place: Column) -> DataFrame:
+        split = F.lit(names[-1])
+        for last, name in reversed(list(zip(columns, names))):
+            inside = (F.col("_k") < last["_k"]) | ((F.col("_k") == last["_k"]) & (place <= last["take"]))
+            split = F.when(inside, name).otherwise(split)
+        return rows.withColumn(out, split).drop("_s", "_k", "_place", *[f"_last_{i}" for i in range(len(fractions))])
+
+    shared = F.lit(False)
+    for last in columns:
+        shared = shared | F.coalesce(last["take"] < last["times"], F.lit(False))
+    if lasts.where(shared).isEmpty():
+        return assigned(joined, F.lit(1))
+    at_cut = F.lit(False)
+    for last in columns:
+        at_cut = at_cut | F.coalesce((F.col("_k") == last["_k"]) & (last["take"] < last["times"]), F.lit(False))
+    place = F.row_number().over(Window.partitionBy("_s", "_k").orderBy("_k"))
+    return assigned(joined.where(~at_cut), F.lit(1)).unionByName(
+        assigned(joined.where(at_cut).withColumn("_place", place), F.col("_place")))
 
 
 def train_test_split(df: DataFrame, id_cols: Sequence[str], train: float = 0.8,

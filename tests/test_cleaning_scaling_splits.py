@@ -113,3 +113,13 @@ def test_saved_rows_without_range_scale_to_missing(spark):
     df = spark.createDataFrame([(1.0, 2.0, 5.0)], "x double, y double, z double")
     got = scaling.apply_scaler(df, rows).first()
     assert (got.x, got.y, got.z) == (None, 0.5, 5.0)
+
+
+def test_repeated_ids_keep_split_sizes_exact(spark):
+    rows = [(i % 4, "a" if i % 3 else None, i) for i in range(101)]
+    df = spark.createDataFrame(rows, "id int, label string, n int")
+    out = splitting.stratified_split(df, ["id"], "label").toPandas()
+    assert sorted(out["n"]) == list(range(101))
+    for size, part in ((67, out[out.label == "a"]), (34, out[out.label.isna()])):
+        sizes = part.split.value_counts()
+        assert (sizes["train"], sizes["val"]) == (size * 70 // 100, size * 85 // 100 - size * 70 // 100)
