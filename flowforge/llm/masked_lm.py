@@ -22,6 +22,7 @@ SIDE = 2  # words seen on either side
 WIDTH = 16
 BATCH = 8192  # words per update
 COUNTED_WORDS = 400_000
+HELD = 1e-6  # words at least this frequent are looked up in memory, rarer ones by a join
 LARGEST = np.float32(60)  # its exponential is still finite
 ONES = np.ones((CLASSES, 1), np.float32)
 OFFSETS = [o for o in range(-SIDE, SIDE + 1) if o]
@@ -43,26 +44,57 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
-def vocabulary(docs: DataFrame, text_col: str = "text") -> dict[bytes, int]:
-    """Ids of the most frequent words of all texts, the most frequent first."""
+def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``word, n``: how often each word occurs in all texts."""
     counts = docs.select(F.col(text_col).cast("binary").alias("text")).mapInArrow(_count_words, "word binary, n long")
-    top = (counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(EDGE - RARE).collect())
-    return {bytes(row.word): i for i, row in enumerate(top)}
+    return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class _Ids(dict):
-    """Word ids; a word outside the vocabulary gets one of the shared ids."""
+class WordTable(dict):
+    """Places of words in ``ids`` and ``logs``, the log of a word's share of its id's occurrences.
+
+    A word that isn't held gets the place of its shared id, which has the log without
+    the word's own count, and is listed in ``missed``.
+    """
+
+    def __init__(self, vocabulary: list[bytes], others: dict[bytes, int], shared: dict[int, int]):
+        """``others``: counts of further words to hold. ``shared``: occurrences of all words outside the vocabulary by shared id."""
+        super().__init__((word, i) for i, word in enumerate([*vocabulary, *others]))
+        slots = np.array([crc32(word) % RARE for word in others], np.int64)
+        totals = np.log([max(1, shared.get(slot, 0)) for slot in range(RARE)])
+        self.ids = np.concatenate([np.arange(len(vocabulary)), EDGE - 1 - slots, np.arange(EDGE - RARE, EDGE)]).astype(np.int16)
+        self.logs = np.concatenate([np.zeros(len(vocabulary)), np.log(np.array(list(others.values()), float)) - totals[slots],
+                                    -totals[::-1]])
+        self.missed: list[bytes] = []
 
     def __missing__(self, word: bytes) -> int:
-        return EDGE - 1 - crc32(word) % RARE
+        self.missed.append(word)
+        return -1 - crc32(word) % RARE
 
 
-def _tokenize(ids: _Ids, texts: list) -> list[pa.Array]:
-    rows = []
+def word_table(counts: DataFrame, held: float) -> tuple[WordTable, DataFrame]:
+    """The vocabulary, which is the most frequent words, with all words that make up ``held`` of the
+    occurrences or more; and ``word, log_count`` of the others. Words that occur once have a log of 0 and are left out."""
+    top = {bytes(r.word): r.n for r in counts.orderBy(F.desc("n"), "word").limit(EDGE - RARE).collect()}
+    shared = {r.slot: r.n for r in counts.groupBy((F.crc32("word") % RARE).alias("slot")).agg(F.sum("n").alias("n")).collect()}
+    least = max(1, held * sum(shared.values()))
+    for word, n in top.items():
+        shared[crc32(word) % RARE] -= n
+    often = {bytes(r.word): r.n for r in counts.where(F.col("n") >= least).collect()}
+    table = WordTable(list(top), {word: n for word, n in often.items() if word not in top}, shared)
+    return table, counts.where((F.col("n") < least) & (F.col("n") > 1)).select("word", F.log("n").alias("log_count"))
+
+
+def _tokenize(table: WordTable, texts: list) -> list[pa.Array]:
+    rows, logs, missed = [], [], []
     for text in texts:
         words = (text or b"").lower().split()
-        rows.append(np.fromiter(map(ids.__getitem__, words), np.int16, len(words)))
-    return [pa.array(rows, pa.list_(pa.int16()))]
+        table.missed = []
+        at = np.fromiter(map(table.__getitem__, words), np.int32, len(words))
+        rows.append(table.ids[at])
+        logs.append(table.logs[at].sum())
+        missed.append(list(Counter(table.missed).items()))
+    return [pa.array(rows, pa.list_(pa.int16())), pa.array(logs, pa.float64()), pa.array(missed, pa.map_(pa.binary(), pa.int64()))]
 
 
 class WindowNetwork:
@@ -197,9 +229,10 @@ def _mean_weights(trained: DataFrame, parts: int) -> np.ndarray | None:
     return np.array(rows[0]["weights"], np.float32) if rows else None
 
 
-def tokens(docs: DataFrame, ids: dict[bytes, int], rounds: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, words`` with word ids, and the training round that reads the row."""
-    made = map_texts(docs, id_col, text_col, partial(_tokenize, _Ids(ids)), "words array<smallint>")
+def tokens(docs: DataFrame, table: WordTable, rounds: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, words`` with word ids, the sum of the words' logs in ``table``, how often each word that
+    it doesn't hold occurs, and the training round that reads the row."""
+    made = map_texts(docs, id_col, text_col, partial(_tokenize, table), "words array<smallint>, logs double, missed map<binary,bigint>")
     return made.withColumn("round", F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.size("words")), F.lit(rounds)))
 
 
@@ -227,21 +260,34 @@ def _score(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             sums.append(each.astype(np.float64))
         each = np.append(0, np.cumsum(np.concatenate(sums)))
         ends = np.cumsum([0, *map(len, texts)])
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(ends)), pa.array(np.diff(each[ends]))],
-                                         ["doc_id", "n_words", "log_likelihood"])
+        likelihood = np.diff(each[ends]) + batch.column(2).to_numpy()
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(ends)), pa.array(likelihood), batch.column(3)],
+                                         ["doc_id", "n_words", "likelihood", "row"])
 
 
-def score(docs: DataFrame, rounds: int = 6, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, rounds: int = 6, id_col: str = "doc_id", text_col: str = "text", held: float = HELD) -> DataFrame:
     """``doc_id, n_words, log_likelihood, mean_log_likelihood`` for every row.
 
     The likelihood sums, over all words of the text, the log-probability of the word given
-    those on both sides, under a network that is trained on all the texts. The mean
-    makes long and short texts comparable. Missing and empty texts have no words, a sum of 0 and no mean.
+    those on both sides, under a network that is trained on all the texts. The network tells
+    the ids of words; where rarer words share an id, each has its share of the id's occurrences
+    in all texts, so every word has a probability of its own. The mean makes long and short
+    texts comparable. Missing and empty texts have no words, a sum of 0 and no mean.
+
+    Tasks hold the counts of words that make up ``held`` of all occurrences or more, at most 1 / ``held``
+    words; those of the others are joined. The scores don't depend on it.
     """
     ship_package(docs.sparkSession)
-    made = stored(tokens(docs, vocabulary(docs, text_col), rounds, id_col, text_col), "lm-words")
+    counts = stored(word_counts(docs, text_col), "lm-word-counts")
+    table, others = word_table(counts, held)
+    # Document ids may repeat or miss, row numbers not.
+    made = stored(tokens(docs, table, rounds, id_col, text_col).withColumn("row", F.monotonically_increasing_id()), "lm-words")
     network = train(made, rounds)
     id_type = made.schema["doc_id"].dataType.simpleString()
-    return (made.select("doc_id", "words")
-            .mapInArrow(partial(_score, network.all), f"doc_id {id_type}, n_words long, log_likelihood double")
+    scored = made.select("doc_id", "words", "logs", "row").mapInArrow(
+        partial(_score, network.all), f"doc_id {id_type}, n_words long, likelihood double, row long")
+    joined = (made.select("row", F.explode("missed").alias("word", "times")).join(others, "word")
+              .groupBy("row").agg(F.sum(F.col("times") * F.col("log_count")).alias("joined")))
+    return (scored.join(joined, "row", "left")
+            .select("doc_id", "n_words", (F.col("likelihood") + F.coalesce("joined", F.lit(0.0))).alias("log_likelihood"))
             .withColumn("mean_log_likelihood", F.col("log_likelihood") / F.nullif(F.col("n_words"), F.lit(0))))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -250,3 +251,16 @@ def test_likelihood_prefers_word_order_it_has_seen(spark):
     assert max(got[5000 + i].mean_log_likelihood for i in range(20)) < np.median([got[i].mean_log_likelihood for i in range(3000)])
     assert (got[9000].n_words, got[9000].log_likelihood, got[9000].mean_log_likelihood) == (0, 0.0, None)
     assert got[0].n_words == 30 and masked_lm.score(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("held", [masked_lm.HELD, 8 / 11600, 1])
+def test_likelihood_tells_rare_words_apart(spark, held):
+    """Texts that differ in one word outside the vocabulary differ by how often that word occurs, even if both share an id."""
+    common = [f"w{i}" for i in range(masked_lm.EDGE - masked_lm.RARE)]
+    usual, *others = [w for w in (f"r{i}" for i in range(2000)) if crc32(w.encode()) % masked_lm.RARE == 7]
+    seldom = others[0]  # made-up words, like all here
+    texts = [" ".join(common)] * 12 + [usual] * 8 + [f"w1 w2 {usual} w3", f"w1 w2 {seldom} w3", f"w1 {seldom} w2 {seldom}"]
+    rows = [(i, t, "", "") for i, t in enumerate(texts)]
+    got = {r.doc_id: r for r in masked_lm.score(spark.createDataFrame([*rows, (None, usual, "", "")], DOCS), rounds=2, held=held).collect()}
+    assert len(got) == len(rows) + 1 and got[None].log_likelihood == pytest.approx(got[12].log_likelihood)
+    assert got[20].log_likelihood - got[21].log_likelihood == pytest.approx(np.log(10 / 3), abs=1e-4)
