@@ -17,9 +17,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowforge.session import ship_package
+from flowforge.session import cut_lineage, ship_package
 
 EULER = 0.5772156649015329
+SCORE_RANGES = 1024
 
 
 def feature_frame(df: DataFrame, id_col: str, features: Sequence[str]) -> DataFrame:
@@ -140,32 +141,51 @@ def isolation_scores(features: DataFrame, id_col: str, cols: Sequence[str], fore
     return features.mapInPandas(score, f"{id_col} string, score double")
 
 
+def _nth_highest(scored: DataFrame, score_col: str, n: int) -> tuple[float, int]:
+    """The n-th highest score and how many rows lie above it.
+
+    Each pass counts the rows in equal ranges of the scores that are left and goes on with the range that holds the n-th.
+    """
+    score = F.col(score_col)
+    low, high = scored.agg(F.min(score), F.max(score)).first()
+    above = 0
+    while low < high:
+        place = F.least(F.floor((score - low) / (high - low) * SCORE_RANGES), F.lit(SCORE_RANGES - 1))
+        ranges = (scored.where(score.between(low, high)).groupBy(place.alias("place"))
+                  .agg(F.count(F.lit(1)).alias("rows"), F.min(score).alias("low"), F.max(score).alias("high")).collect())
+        for r in sorted(ranges, key=lambda r: -r["place"]):
+            if above + r["rows"] >= n:
+                low, high = r["low"], r["high"]
+                break
+            above += r["rows"]
+    return low, above
+
+
+def _nth_id(ids: DataFrame, id_col: str, n: int):
+    """The n-th lowest id: ids are counted per range, and only the range that holds it is sorted."""
+    parts = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(ids.repartitionByRange(parts, id_col).withColumn("_range", F.spark_partition_id()))
+    for r in sorted(ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("rows")).collect()):
+        if r["rows"] >= n:
+            return ranged.where(F.col("_range") == r["_range"]).orderBy(id_col).offset(n - 1).first()[id_col]
+        n -= r["rows"]
+
+
 def flag_top_fraction(scored: DataFrame, id_col: str, score_col: str, fraction: float,
                       flagged: int = -1, normal: int = 1, out: str = "label") -> DataFrame:
     """Exactly floor(fraction * n) rows with the highest score (ties by id) get ``flagged``.
 
-    A quantile sketch brackets the cut; rows above the bracket are flagged,
-    rows below are not, and only the narrow bracket is ranked.
+    Counting finds the score and the id of the last flagged row, and every row is
+    compared with them, so no task ranks the rows of a flood with equal scores.
     """
     n = scored.count()
     k = int(math.floor(fraction * n))
     if k == 0:
         return scored.withColumn(out, F.lit(normal))
-    delta = 0.002
-    q = scored.agg(F.percentile_approx(score_col, [max(0.0, 1 - fraction - delta),
-                                                   min(1.0, 1 - fraction + delta)], 10000).alias("q")).first()["q"]
-    lo, hi = q[0], q[1]
-    above = scored.where(F.col(score_col) > hi).count()
-    inside = scored.where((F.col(score_col) >= lo) & (F.col(score_col) <= hi))
-    if not (above <= k <= above + inside.count()):
-        lo, hi, above = -math.inf, math.inf, 0
-        inside = scored
-    w = Window.orderBy(F.desc(score_col), F.asc(id_col))
-    ranked = inside.withColumn("_rank", F.row_number().over(w) + F.lit(above)).select(id_col, "_rank")
-    return (scored.join(ranked, id_col, "left")
-            .withColumn(out, F.when((F.col(score_col) > hi) | (F.col("_rank") <= k), F.lit(flagged))
-                        .otherwise(F.lit(normal)))
-            .drop("_rank"))
+    cut, above = _nth_highest(scored, score_col, k)
+    last = _nth_id(scored.where(F.col(score_col) == cut).select(id_col), id_col, k - above)
+    top = (F.col(score_col) > cut) | ((F.col(score_col) == cut) & (F.col(id_col) <= F.lit(last)))
+    return scored.withColumn(out, F.when(top, F.lit(flagged)).otherwise(F.lit(normal)))
 
 
 # ---------------------------------------------------------------- k-means

@@ -103,6 +103,17 @@ def test_isolation_forest_laws(spark, blobs):
     assert forest.equals(forest2)
 
 
+@pytest.mark.parametrize("fraction", [0.0005, 0.1, 0.5, 0.9, 1.0])
+def test_top_fraction_of_a_flood_is_not_ranked_in_one_task(spark, fraction):
+    """Made-up scores; most rows are equal, as in a flood of identical flows."""
+    rng = np.random.default_rng(8)
+    rows = [(f"r{i}", 0.6 if i % 5 else float(rng.random())) for i in range(4000)]
+    out = anomaly.flag_top_fraction(spark.createDataFrame(rows, "id string, score double"), "id", "score", fraction)
+    want = {i for i, _ in sorted(rows, key=lambda r: (-r[1], r[0]))[:math.floor(fraction * len(rows))]}
+    assert {r.id for r in out.where("label = -1").collect()} == want and out.count() == len(rows)
+    assert "Window" not in out._jdf.queryExecution().toString()
+
+
 def test_kmeans_nearest_mean_law(spark, blobs):
     out = anomaly.kmeans_scores(blobs, "id", ["x", "y"], k=3).toPandas().merge(blobs.toPandas(), on="id")
     means = out.groupby("cluster")[["x", "y"]].mean()
