@@ -1,4 +1,4 @@
-"""Near-duplicate vectors by counting collisions in sorted one-dimensional projections."""
+"""Near-duplicate vectors by counting collisions in one-dimensional projections."""
 
 from __future__ import annotations
 
@@ -98,8 +98,8 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.93, plan: CollisionPl
     id reachable. Missing, zero and non-finite vectors link with nothing, nor do ones of
     different lengths. Equal vectors are compared once and share their links; repeated rows count as others.
 
-    Every projection's outer values are sorted and joined within a window around each; a pair
-    that collides as often as ``plan`` asks is then checked in double precision.
+    Vectors of a label are joined where both have an outer value in the same projection, and pairs count whose
+    values lie within a window; a pair that collides as often as ``plan`` asks is then checked in double precision.
     """
     spark = vectors.sparkSession
     plan = plan or CollisionPlan(similarity)
