@@ -58,38 +58,52 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-def linked_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
+def _blocks(bits: list[int], n: int) -> list[int]:
+    """Masks of ``n`` runs that together hold all ``bits``."""
+    cuts = [len(bits) * i // n for i in range(n + 1)]
+    return [sum(1 << b for b in bits[i:j]) for i, j in zip(cuts, cuts[1:])]
+
+
+def linked_fingerprints(prints: DataFrame, distance: int = 4, long_keys: bool | None = None) -> DataFrame:
     """All pairs ``(a, b)``, a < b, of distinct ``fingerprint`` values within ``distance`` bits, each once.
 
     Every fingerprint is indexed under each segment with each single bit left
     out. Two that differ by at most one bit in a segment share such a variant. The join
     compares the whole fingerprints and accepts a pair only at the first variant that it shares.
+
+    A variant has about 64 / (distance / 2 + 1) bits, so strangers that share one grow with the table.
+    ``long_keys`` adds a block to the key: of ``distance`` + 1 blocks cut from the other segments one is equal. That takes
+    ``distance`` + 1 times the rows and gives the same pairs; by default it is done where
+    a variant would otherwise hold more than a few strangers.
     """
-    variants, first = [], []
+    if long_keys is None:
+        long_keys = prints.count() > 4 << (64 // (distance // 2 + 1))
     differing = F.col("a").bitwiseXOR(F.col("b"))
-    earlier = F.lit(True)
+    equal_in = lambda mask: differing.bitwiseAND(F.lit(_signed(mask))) == 0
+    variants, once, earlier = [], F.lit(False), F.lit(True)
     for low, high in _segments(distance):
         segment = (1 << high) - (1 << low)
-        part = differing.bitwiseAND(F.lit(_signed(segment)))
+        blocks = _blocks([b for b in range(64) if not low <= b < high], distance + 1) if long_keys else [0]
         for bit in range(low, high):
-            variants.append(F.struct(F.lit(bit).alias("bit"), F.lit(_signed(segment & ~(1 << bit))).alias("mask")))
-        one = F.lit(1).cast("long")
-        at = F.expr("shiftleft(1L, bit)")
-        first.append(F.col("bit").between(low, high - 1) & earlier
-                     & ((part == at) | ((part == 0) & (at == F.shiftleft(one, low)))))
+            for number, block in enumerate(blocks):
+                variants.append(F.struct(F.lit(bit).alias("bit"), F.lit(number).alias("block"),
+                                         F.lit(_signed(segment & ~(1 << bit) | block)).alias("mask")))
+        part = differing.bitwiseAND(F.lit(_signed(segment)))
+        left_out = (part == F.expr("shiftleft(1L, bit)")) | ((part == 0) & (F.col("bit") == low))
+        first_block = F.coalesce(*[F.when(equal_in(block), number) for number, block in enumerate(blocks)])
+        once = once | (F.col("bit").between(low, high - 1) & earlier & left_out & (F.col("block") == first_block))
         earlier = earlier & (F.bit_count(part) > 1)
-    once = first[0]
-    for other in first[1:]:
-        once = once | other
 
     def index(name: str) -> DataFrame:
         return (prints.select(F.col("fingerprint").alias(name), F.explode(F.array(*variants)).alias("v"))
-                .select(name, F.col("v.bit").alias("bit"),
+                .select(name, F.col("v.bit").alias("bit"), F.col("v.block").alias("block"),
                         F.col(name).bitwiseAND(F.col("v.mask")).alias("variant")))
 
-    left, right = index("a"), index("b").withColumnsRenamed({"bit": "bit_b", "variant": "variant_b"})
+    left = index("a")
+    right = index("b").withColumnsRenamed({"bit": "bit_b", "block": "block_b", "variant": "variant_b"})
     near = (F.col("a") < F.col("b")) & (F.bit_count(differing) <= distance) & once
-    return left.join(right, (F.col("bit") == F.col("bit_b")) & (F.col("variant") == F.col("variant_b")) & near
+    # Size estimates leave out that every fingerprint stands once per variant, so a broadcast is ruled out here.
+    return left.join(right.hint("merge"), F.expr("bit = bit_b AND block = block_b AND variant = variant_b") & near
                      ).select("a", "b")
 
 

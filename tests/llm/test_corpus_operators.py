@@ -104,10 +104,12 @@ def test_every_close_fingerprint_pair_is_found_once(spark, distance):
     centres = [rng.getrandbits(64) for _ in range(20)]
     values = {c ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 5))) for c in centres for _ in range(12)}
     signed = [v - (1 << 64) if v >> 63 else v for v in values]
-    found = simhash.linked_fingerprints(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), distance)
     want = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % (1 << 64)).bit_count() <= distance}
-    got = [(r.a, r.b) for r in found.collect()]
-    assert set(got) == want and len(got) == len(want)
+    for long_keys in (None, True):
+        found = simhash.linked_fingerprints(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), distance, long_keys)
+        got = [(r.a, r.b) for r in found.collect()]
+        assert set(got) == want and len(got) == len(want)
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_vectors(spark):
