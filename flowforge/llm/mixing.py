@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowforge.llm.storage import before, sorted_slices, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+OFFSETS = 32  # offsets tried per source
 
 
 def word_count(text: Column) -> Column:
@@ -44,15 +45,16 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: fl
     Every document of a source has the same expected copies, target through
     size. These are summed along the source, ordered by document size, from
     one random offset; a document is taken once per whole number that its part of the sum
-    crosses. Ordering by size keeps the words taken within about a document of the target;
-    a hash of ``draw_col``, the id if not given, orders equal sizes. Copies never exceed
+    crosses. Of ``OFFSETS`` random offsets a source gets the one whose words come nearest its target, which matters where it has
+    few documents. Ordering by size keeps the words taken within about a document of the target;
+    a hash of the text and of ``draw_col``, the id if not given, orders equal sizes. Copies never exceed
     ``max_repeats`` rounded up. Documents without words take none; so does a source that
     holds only such. Rows that repeat count as rows of their own. The same rows and seed
     give the same mix.
     """
     sized = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                                word_count(F.col(text_col)).alias("size"),
-                               F.xxhash64(F.lit(seed), F.col(draw_col or id_col).cast("string")).alias("draw")), "sizes")
+                               F.xxhash64(F.lit(seed), F.col(draw_col or id_col).cast("string"), F.col(text_col)).alias("draw")), "sizes")
     totals = sorted_slices(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "sources", "source")
     place = Window.partitionBy("slice").orderBy(F.col("source").asc_nulls_last())
     start = F.coalesce(F.sum("n").over(before()), F.lit(0))
@@ -71,14 +73,25 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: fl
     starts = counts.withColumn("start", F.coalesce(F.sum("n").over(before("source")), F.lit(0))).alias("s")
     plan = starts.join(targets.alias("t"), F.expr("s.source <=> t.source")).select(
         F.col("slice").alias("slice_no"), F.col("s.source").alias("name"), "start", "source_size", "target",
-        F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0)).alias("rate"),
-        (F.pmod(F.xxhash64(F.lit(seed), F.col("s.source")), F.lit(1 << 30)) / (1 << 30)).alias("offset"))
+        F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0)).alias("rate"))
+    plan = stored(plan, "mix-plan")
     place = F.row_number().over(Window.partitionBy("slice", "source").orderBy("size", "draw"))
-    placed = (ordered.withColumn("place", place)
-              .join(stored(plan, "mix-plan"), F.expr("slice = slice_no AND source <=> name"))
-              .withColumn("upto", F.col("start") + F.col("place")))
 
-    copies = F.floor(F.col("rate") * F.col("upto") + F.col("offset")) - F.floor(
-        F.col("rate") * (F.col("upto") - 1) + F.col("offset"))
-    return placed.withColumn("copies", copies.cast("int")).select(
+    def placed(plan: DataFrame) -> DataFrame:
+        return (ordered.withColumn("place", place).join(plan, F.expr("slice = slice_no AND source <=> name"))
+                .withColumn("upto", F.col("start") + F.col("place")))
+
+    def copies(offset: Column) -> Column:
+        crossed = F.floor(F.col("rate") * F.col("upto") + offset) - F.floor(F.col("rate") * (F.col("upto") - 1) + offset)
+        return crossed.cast("int")
+
+    first = F.pmod(F.xxhash64(F.lit(seed), F.col("name")), F.lit(1 << 30)) / (1 << 30)
+    offsets = [(first + k / OFFSETS) % 1 for k in range(OFFSETS)]
+    sums = placed(plan).groupBy("name").agg(
+        F.first("target").alias("goal"), *[F.sum(F.col("size") * copies(o)).alias(f"sum_{k}") for k, o in enumerate(offsets)])
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"sum_{k}") - F.col("goal")), o.alias("offset"))
+                                    for k, o in enumerate(offsets)]))
+    chosen = stored(sums.select(F.col("name").alias("of"), nearest["offset"].alias("offset")), "mix-offsets")
+    placed = placed(plan.join(chosen, F.expr("name <=> of")))
+    return placed.withColumn("copies", copies(F.col("offset"))).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")

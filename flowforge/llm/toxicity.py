@@ -108,15 +108,14 @@ def train(docs: DataFrame, labels: DataFrame, epochs: int = 5, max_rows: int = M
 
     def fit(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = Ftrl(intercept)
-        for part in parts:
-            for at, label in zip(part["at"], part["label"]):
-                model.learn(at, label)
+        rows = [row for part in parts for row in zip(part["at"], part["label"])]
+        for at, label in rows * epochs:
+            model.learn(at, label)
         weights = model.weights()
         kept = np.flatnonzero(weights)
         yield pd.DataFrame({"at": kept, "weight": weights[kept]})
 
-    passes = made.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
-    found = (passes.repartition(1).sortWithinPartitions("epoch", "draw").select("at", "label")
+    found = (made.repartition(1).sortWithinPartitions("draw").select("at", "label")
              .mapInPandas(fit, "at int, weight double").toPandas())
     return ToxicityModel(found["at"].to_numpy(np.int32), found["weight"].to_numpy(np.float32), intercept)
 
