@@ -20,13 +20,13 @@ def usable_vectors(vectors: DataFrame, scale: int = 256, id_col: str = "vec_id",
                    label_col: str = "label") -> DataFrame:
     """``id, label, vector`` with each component x as the whole number floor(scale * x).
 
-    Rows without an id, a label or a vector, or with a missing or non-finite component, take no part. Of rows that share
+    Rows without an id, a label or a vector, with an empty one, or with a missing or non-finite component, take no part. Of rows that share
     an id, the one with the smallest label and vector stands for all.
     """
     number = lambda x: x.cast("double")
     finite = F.forall(vector_col, lambda x: F.coalesce(~F.isnan(number(x)) & (F.abs(number(x)) < float("inf")), F.lit(False)))
     whole = F.transform(vector_col, lambda x: F.floor(F.lit(float(scale)) * number(x)).cast("long"))
-    return (vectors.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull() & finite)
+    return (vectors.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull() & (F.size(vector_col) > 0) & finite)
             .groupBy(F.col(id_col).alias("id")).agg(F.min(F.struct(F.col(label_col).alias("label"), whole.alias("vector"))).alias("row"))
             .select("id", "row.*"))
 

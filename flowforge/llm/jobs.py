@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowforge.llm import (masked_lm, mixing, pieces, simhash, token_counts, toxicity, url_rules, vector_links, warc)
+from flowforge.llm import (masked_lm, mixing, phrases, pieces, simhash, token_counts, toxicity, url_rules, vector_links, warc)
 from flowforge.llm.digest_index import DigestIndex
 from flowforge.session import run_dir
 from flowforge.sources.tables import read_table
@@ -73,6 +73,11 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.token_counts(read_table(spark, data_dir, "documents"), counter, limit=512)
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language that occur most above chance."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"), threshold=100, longest=5, top=2000)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """One document in five, by its id, never teaches the toxicity model."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))

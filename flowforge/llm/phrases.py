@@ -61,7 +61,7 @@ class Words:
         return b" ".join([self.tokens[i] for i in self.at[start:start + n]])
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], Words]]:
+def _chunks(batches: Iterator[pa.RecordBatch], bound: int = CHUNK) -> Iterator[tuple[list[str], Words]]:
     """Batches of ``lang, text`` as bounded numbers of words; a long text is cut at piece ends only."""
     languages, texts, size = _Ids(), [], 0
 
@@ -72,10 +72,10 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], Word
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             rest = (text.as_py() or b"").translate(PLAIN)
             while rest:
-                cut = rest.find(PIECE_END, CHUNK) + 1 or len(rest)
+                cut = rest.find(PIECE_END, bound) + 1 or len(rest)
                 texts.append((languages[lang], rest[:cut]))
                 rest, size = rest[cut:], size + cut
-                if size >= CHUNK:
+                if size >= bound:
                     yield done()
                     languages, texts, size = _Ids(), [], 0
     if texts:
@@ -168,17 +168,22 @@ def _count_phrases(slots, filter_bits: int, longest: int):
             rows: list[tuple[int, bytes, int, int]] = [
                 (lang, b"", 0, int(n)) for lang, n in enumerate(np.bincount(words.language, minlength=len(languages)))]
             # Equal phrases get equal numbers: a phrase is its first words' number and its last word.
-            number, alive = words.language, np.ones(len(words.ids), bool)
+            size = len(words.vocabulary)
+            number, alive = words.language * size + words.ids, np.ones(len(words.ids), bool)
             for n, (value, inside) in enumerate(words.hashes(languages, longest), 1):
                 slot = value >> np.uint64(64 - filter_bits)
                 marked = marks[slot >> np.uint64(3)] >> (7 - (slot & np.uint64(7))).astype(np.uint8) & 1
                 # A frequent phrase has frequent first and last words, so only phrases of such can count.
                 rest = alive[1:len(value) + 1] if n > 1 else True
-                now = alive[:len(value)] & rest & inside & (marked == 1)
-                at = np.flatnonzero(now)
-                pairs = number[at] * len(words.vocabulary) + words.ids[at + n - 1]
+                alive = alive[:len(value)] & rest & inside & (marked == 1)
+                at = np.flatnonzero(alive)
+                if n == 1:
+                    counts = np.bincount(number[at], minlength=1)
+                    rows += [(i // size, words.vocabulary[i % size], 1, int(counts[i])) for i in np.flatnonzero(counts).tolist()]
+                    continue
+                pairs = number[at] * size + words.ids[at + n - 1]
                 _, first, same, counts = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
-                number, alive = np.zeros(len(value), np.int64), now
+                number = np.zeros(len(value), np.int64)
                 number[at] = same
                 rows += [(int(words.language[i]), words.phrase(i, n), n, int(c)) for i, c in zip(at[first], counts)]
             langs, phrases, lengths, counts = zip(*rows)
@@ -210,7 +215,7 @@ def frequent_phrases(docs: DataFrame, threshold: int = 100, longest: int = 5, fi
     marked = (counted.repartition("part").sortWithinPartitions("part")
               .mapInArrow(_summarise(capacity, threshold, filter_bits - part_bits), "part int, slots binary"))
     table = np.zeros((1 << part_bits, 1 << (filter_bits - part_bits - 3)), np.uint8)
-    for row in marked.toLocalIterator():
+    for row in marked.collect():
         table[row.part] = np.frombuffer(row.slots, np.uint8)
     slots = spark.sparkContext.broadcast(table.tobytes())
     exact = texts.mapInArrow(_count_phrases(slots, filter_bits, longest), "lang string, phrase binary, words int, n long")
