@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from flowforge.llm.storage import stored
 from flowforge.session import ship_package
 
-CHUNK = 8 << 20  # bytes of text counted at a time
+CHUNK = 3 << 20  # bytes of text counted at a time
 COUNTERS = 1 << 20  # counters that one summary holds at most, by choice of the number of summaries
-MERGED = 1 << 22  # n-grams gathered before they are merged into a summary
+MERGED = 1 << 21  # n-grams gathered before they are merged into a summary
 FILTER_BITS = 27
 PIECE_END, TEXT_END = b"\n", b"\r"
 # A-Z to a-z, piece ends to one byte, tabs to spaces.
@@ -31,6 +31,13 @@ class _Ids(dict):
         return number
 
 
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    new = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    return np.flatnonzero(new)
+
+
 class Words:
     """The words of some texts: their ids, the language each belongs to, and how many are left in the piece."""
 
@@ -105,7 +112,7 @@ class Summary:
         self.waiting = []
         order = np.argsort(grams)
         grams, counts = grams[order], counts[order]
-        first = np.flatnonzero(np.diff(grams, prepend=grams[:1] + np.uint32(1)))
+        first = _starts(grams)
         self.grams, self.counts = grams[first], np.add.reduceat(counts, first) if len(first) else counts
         if len(first) > self.capacity:
             excess = int(np.partition(self.counts, -self.capacity - 1)[-self.capacity - 1])
@@ -124,8 +131,9 @@ def _count_hashes(part_bits: int, longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for languages, words in _chunks(batches):
             found = np.concatenate([value[inside] for value, inside in words.hashes(languages, longest)])
-            found = np.sort(found >> np.uint64(32 - part_bits))
-            first = np.flatnonzero(np.diff(found, prepend=found[:1] + np.uint64(1)))
+            found >>= np.uint64(32 - part_bits)
+            found.sort()
+            first = _starts(found)
             counts = np.diff(first, append=len(found)).astype(np.uint32)
             found = found[first]
             parts, starts = np.unique(found >> np.uint64(32), return_index=True)
