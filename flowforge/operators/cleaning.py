@@ -1,16 +1,16 @@
 """Cleaning: drop incomplete flows, fill gaps with medians, drop constant columns.
 
 Statistics for all columns are computed in one aggregation each (never one
-job per column). Exact medians are found without collecting a column into one
-task: an approximate quantile sketch brackets the median rank, and only the
-values inside that narrow bracket are ranked exactly.
+job per column). Exact medians are found by a search for the middle rank: quantile
+sketches name values near it and counts tell on which side it lies, so no
+column is sorted, copied or collected in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,10 +20,8 @@ REQUIRED = ("flow_start", "src_ip", "dst_ip")
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
 INTEGER_TYPES = (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
 
-# Quantile sketch accuracy for the median bracket (rank error at most n / accuracy)
-# and the bracket half-width as a share of n.
+# Quantile sketch accuracy: the rank error is at most n / accuracy.
 SKETCH_ACCURACY = 10_000
-BRACKET = 0.0005
 
 
 def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
@@ -56,67 +54,74 @@ def drop_incomplete(flows: DataFrame) -> DataFrame:
     return flows.dropna(subset=list(REQUIRED)).where(F.col("duration") >= 0)
 
 
-def _long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column, value) pairs of the non-missing values of ``cols``."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
-                      for c in cols])
-    return (df.select(F.explode(pairs).alias("p")).select("p.column", "p.value")
-            .where(F.col("value").isNotNull() & ~F.isnan("value")))
+def _measure(df: DataFrame, measures: dict[str, list[Column]]) -> dict[str, Row]:
+    """Aggregates of each column, all from one aggregation over ``df``."""
+    if not measures:
+        return {}
+    names = {c: f"c{i}" for i, c in enumerate(measures)}
+    row = df.agg(*[F.struct(*[m.alias(f"m{i}") for i, m in enumerate(found)]).alias(names[c])
+                   for c, found in measures.items()]).first()
+    return {c: row[name] for c, name in names.items()}
 
 
-def _column_table(spark, rows: list[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
+def _number(c: str) -> Column:
+    return nan_to_null(F.col(f"`{c}`").cast("double"))
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Exact median of the non-missing values of each column: ``(column, median, n)``.
+def _median_values(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, int]]:
+    """Exact median and number of values of each column that has any.
 
-    Three distributed passes over the values: a quantile sketch per column gives
-    a bracket that provably holds the middle rank(s); a count of the values
-    below it fixes their offset; the distinct values inside are counted and ranked per column.
-    Columns with no values get no row.
+    A step takes the values that a sketch puts next to the middle rank, counts how many lie
+    below and at each, and goes on between the two that enclose the rank. With every step
+    the values left shrink some thousand times, so a few steps do for any table.
     """
-    spark = df.sparkSession
-    if not cols:
-        return _column_table(spark, [], "column string, median double, n bigint")
-    values = _long(df, cols)
-    lo_q, hi_q = 0.5 - BRACKET, 0.5 + BRACKET
-    sketch = (values.groupBy("column")
-              .agg(F.count(F.lit(1)).alias("n"),
-                   F.percentile_approx("value", [lo_q, hi_q], SKETCH_ACCURACY).alias("q"))
-              .select("column", "n", F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi")))
-    bounds = sketch.collect()  # one row per column
-    small = _column_table(spark, [(r["column"], r["n"], r["lo"], r["hi"]) for r in bounds],
-                          "column string, n bigint, lo double, hi double")
-    tagged = values.join(F.broadcast(small), "column")
-    counts = (tagged.groupBy("column")
-              .agg(F.count_if(F.col("value") < F.col("lo")).alias("below"),
-                   F.count_if((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))).alias("inside"))
-              .collect())
-    by_col = {r["column"]: r for r in bounds}
-    plan = []
-    for r in counts:
-        b = by_col[r["column"]]
-        n = b["n"]
-        k1, k2 = (n + 1) // 2, n // 2 + 1
-        ok = r["below"] < k1 and k2 <= r["below"] + r["inside"]
-        # The sketch's guarantee makes ``ok`` hold; the full range is the safe fallback.
-        lo, hi, below = (b["lo"], b["hi"], r["below"]) if ok else (float("-inf"), float("inf"), 0)
-        plan.append((r["column"], n, lo, hi, below, k1, k2))
-    ranks = _column_table(spark, plan, "column string, n bigint, lo double, hi double, below bigint, "
-                                       "k1 bigint, k2 bigint")
-    inside = (values.join(F.broadcast(ranks), "column")
-              .where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-              .groupBy("column", "n", "below", "k1", "k2", "value").agg(F.count(F.lit(1)).alias("times")))
-    # Equal values count as one row, so a column of few values is no large group.
-    w = Window.partitionBy("column").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    last = F.col("below") + F.sum("times").over(w)
-    reached = inside.withColumn("last", last).withColumn("first", F.col("last") - F.col("times") + 1)
-    share = (F.when(F.col("k1").between(F.col("first"), F.col("last")), 0.5).otherwise(0.0)
-             + F.when(F.col("k2").between(F.col("first"), F.col("last")), 0.5).otherwise(0.0))
-    return (reached.withColumn("share", share).where("share > 0")
-            .groupBy("column", "n").agg(F.sum(F.col("value") * F.col("share")).alias("median"))
-            .select("column", "median", F.col("n").cast("bigint").alias("n")))
+    df = df.select(*[_number(c).alias(c) for c in cols])
+    value = {c: F.col(f"`{c}`") for c in cols}
+    counts = {c: r[0] for c, r in _measure(df, {c: [F.count(value[c])] for c in cols}).items() if r[0]}
+    left = {c: (None, None, 0, n) for c, n in counts.items()}  # above, below, values up to the first, values between
+    middle, reach = {}, {}
+    while left:
+        sketches = {}
+        for c, (low, high, under, n) in left.items():
+            inside = (F.lit(True) if low is None else value[c] > low) & (F.lit(True) if high is None else value[c] < high)
+            share = ((counts[c] + 1) // 2 - under - 0.5) / n
+            steps = (-2, 2) if 4 * n > SKETCH_ACCURACY else (0,)
+            near = [min(max(share + step / SKETCH_ACCURACY, 0.0), 1.0) for step in steps]
+            sketches[c] = [F.percentile_approx(F.when(inside, value[c]), near, SKETCH_ACCURACY)]
+        points = {c: sorted(set(r[0])) for c, r in _measure(df, sketches).items()}
+        ranks = _measure(df, {c: [F.count_if(test) for x in found for test in (value[c] < x, value[c] <= x)]
+                              for c, found in points.items()})
+        for c, found in points.items():
+            rank, (low, high, under, n) = (counts[c] + 1) // 2, left.pop(c)
+            over = under + n
+            for x, below, upto in zip(found, ranks[c][::2], ranks[c][1::2]):
+                if below < rank <= upto:
+                    middle[c], reach[c] = x, upto
+                elif upto < rank:
+                    low, under = x, upto
+                elif below < over:
+                    high, over = x, below
+            if c not in middle:
+                left[c] = (low, high, under, over - under)
+    # With an even number of values the upper middle one may be the next greater value.
+    split = {c: [F.min(F.when(value[c] > x, value[c]))] for c, x in middle.items() if reach[c] < counts[c] // 2 + 1}
+    upper = middle | {c: r[0] for c, r in _measure(df, split).items()}
+    return {c: ((middle[c] + upper[c]) / 2, n) for c, n in counts.items()}
+
+
+def _median_table(df: DataFrame, medians: dict[str, tuple[float, int]]) -> DataFrame:
+    rows = [(c, float(m), n) for c, (m, n) in medians.items()]
+    return df.sparkSession.createDataFrame(rows, "column string, median double, n bigint")
+
+
+def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Exact median of the non-missing values of each column: ``(column, median, n)``; columns with no values get no row."""
+    return _median_table(df, _median_values(df, cols))
+
+
+def _sketched_values(df: DataFrame, cols: Sequence[str], accuracy: int) -> dict[str, tuple[float, int]]:
+    found = _measure(df, {c: [F.percentile_approx(_number(c), 0.5, accuracy), F.count(_number(c))] for c in cols})
+    return {c: (r[0], r[1]) for c, r in found.items() if r[1]}
 
 
 def approx_medians(df: DataFrame, cols: Sequence[str], accuracy: int = SKETCH_ACCURACY) -> DataFrame:
@@ -124,30 +129,16 @@ def approx_medians(df: DataFrame, cols: Sequence[str], accuracy: int = SKETCH_AC
 
     The rank error is at most n / accuracy; one pass with partial aggregation.
     """
-    return (_long(df, cols).groupBy("column")
-            .agg(F.percentile_approx("value", 0.5, accuracy).alias("median"),
-                 F.count(F.lit(1)).cast("bigint").alias("n")))
-
-
-def _missing_counts(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
-    return {c: int(row[c]) for c in cols}
+    return _median_table(df, _sketched_values(df, cols, accuracy))
 
 
 def median_fill_values(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
     """Per numeric column with a value: median, fill value (truncated for integer columns), gaps filled."""
-    df = nan_as_missing(df)
     cols = list(cols) if cols is not None else numeric_columns(df)
-    ints = integer_columns(df)
-    med = exact_medians(df, cols) if exact else approx_medians(df, cols)
-    missing = _missing_counts(df, cols)
-    spark = df.sparkSession
-    miss = spark.createDataFrame([(c, missing[c], c in ints) for c in cols],
-                                 "column string, n_filled bigint, is_int boolean")
-    toward_zero = F.when(F.col("median") >= 0, F.floor("median")).otherwise(F.ceil("median"))
-    fill = F.when(F.col("is_int"), toward_zero.cast("double")).otherwise(F.col("median"))
-    return (med.join(F.broadcast(miss), "column")
-            .select("column", F.col("median"), fill.cast("double").alias("fill_value"), "n_filled"))
+    ints, n_rows = integer_columns(df), df.count()
+    medians = _median_values(df, cols) if exact else _sketched_values(df, cols, SKETCH_ACCURACY)
+    rows = [(c, float(m), float(int(m)) if c in ints else float(m), n_rows - n) for c, (m, n) in medians.items()]
+    return df.sparkSession.createDataFrame(rows, "column string, median double, fill_value double, n_filled bigint")
 
 
 def fill_with(df: DataFrame, fills: dict[str, float]) -> DataFrame:
@@ -186,15 +177,15 @@ def clean_flows(flows: DataFrame, exclude: Iterable[str] = (), protect: Iterable
 
     Returns the cleaned flows, the fill values used and the dropped columns.
     ``exclude`` columns are neither filled nor dropped; ``protect`` ones are
-    filled but never dropped. The input should be persisted: this runs a few
-    statistics jobs over it.
+    filled but never dropped. Medians are fitted only for columns with gaps. The input
+    should be stored: this runs a few statistics jobs over it.
     """
     kept = nan_as_missing(drop_incomplete(flows))
     cols = numeric_columns(kept, exclude)
-    fills = {r["column"]: r["fill_value"] for r in median_fill_values(kept, cols).collect()
-             if r["n_filled"] > 0}
-    filled = fill_with(kept, fills)
-    protected = set(protect)
-    dropped = [r["column"] for r in constant_columns(kept, cols).collect()
-               if r["is_constant"] and r["column"] not in protected]
-    return filled.drop(*dropped), fills, dropped
+    n_rows = kept.count()
+    spans = _measure(kept, {c: [F.count(f"`{c}`"), F.min(f"`{c}`"), F.max(f"`{c}`")] for c in cols})
+    gaps = [c for c, (n, _, _) in spans.items() if 0 < n < n_rows]
+    fills = {r["column"]: r["fill_value"] for r in median_fill_values(kept, gaps).collect()}
+    # Filling with the median does not change whether a column is constant.
+    dropped = [c for c, (n, low, high) in spans.items() if n and n_rows > 1 and low == high and c not in set(protect)]
+    return fill_with(kept, fills).drop(*dropped), fills, dropped

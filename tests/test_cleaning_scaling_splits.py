@@ -123,3 +123,18 @@ def test_repeated_ids_keep_split_sizes_exact(spark):
     for size, part in ((67, out[out.label == "a"]), (34, out[out.label.isna()])):
         sizes = part.split.value_counts()
         assert (sizes["train"], sizes["val"]) == (size * 70 // 100, size * 85 // 100 - size * 70 // 100)
+
+
+@pytest.mark.parametrize("size", [1, 2, 7, 1000, 30001])
+def test_median_search_over_many_values(spark, monkeypatch, size):
+    """A coarse sketch makes the search take several steps; ties, gaps, signs and great values stay exact."""
+    monkeypatch.setattr(cleaning, "SKETCH_ACCURACY", 20)
+    rng = np.random.default_rng(size)
+    columns = {"wide value": rng.normal(size=size) * 1e12, "ties": rng.integers(-3, 3, size).astype(float),
+               "whole": np.arange(size) * 3.0, "gaps": np.where(rng.random(size) < 0.4, np.nan, rng.exponential(size=size)),
+               "one": np.full(size, -7.5)}
+    df = spark.createDataFrame(pd.DataFrame(columns))
+    got = {r["column"]: (r["median"], r["n"]) for r in cleaning.exact_medians(df, list(columns)).collect()}
+    for name, values in columns.items():
+        present = values[~np.isnan(values)]
+        assert got.get(name) == ((np.median(present), len(present)) if len(present) else None)
