@@ -24,20 +24,19 @@ def capture_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per capture file: format, complete records and status, apart from the packet data."""
-    return captures.capture_health(_listing(spark, data_dir))
+    return captures.capture_health(captures.capture_pieces(_listing(spark, data_dir)))
 
 
 def capture_packets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed packets decoded from capture bytes, in parallel over files.
+    """Typed packets decoded from capture bytes, in parallel over pieces of files.
 
     The health of every file (empty, truncated, unreadable) is written next to
     the packets under the run folder, apart from the data.
     """
     listing = captures.require_files(_listing(spark, data_dir))
-    out = run_dir(spark, "capture_packets")
-    captures.capture_health(listing).where(F.col("status") != "ok").write.mode("overwrite").parquet(
-        f"{out}/bad_files")
-    return captures.packets_from_captures(listing)
+    frames, health = captures.decode_once(listing)
+    health.where(F.col("status") != "ok").write.parquet(f"{run_dir(spark, 'capture_packets')}/bad_files")
+    return captures.packets_from_frames(frames)
 
 
 def capture_flow_direction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,8 @@ def capture_flow_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tcp_ack_rtt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per counted TCP acknowledgement: the segment it first acknowledges and the round trip (s)."""
-    frames = cut_lineage(captures.decoded_frames(_listing(spark, data_dir), dns_names=False).select(
+    decoded = captures.only_frames(captures.decoded_frames(_listing(spark, data_dir), dns_names=False))
+    frames = cut_lineage(decoded.select(
         "path", "source_file", "pkt_seq", "ts_us", "ip_src", "ip_dst", "src_port", "dst_port",
         "tcp_flags", "tcp_seq", "tcp_ack", "tcp_payload_len"))
     return captures.ack_round_trips(frames).select("source_file", "pkt_seq", "acked_seq", "ack_rtt")
@@ -59,9 +59,9 @@ def capture_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture files -> packets -> sessions -> labelled flow features -> clean, scale, write; the report."""
     listing = captures.require_files(_listing(spark, data_dir))
     out = run_dir(spark, "capture_etl")
-    captures.capture_health(listing).where(F.col("status") != "ok").write.mode("overwrite").parquet(
-        f"{out}/bad_files")
-    packets = captures.packets_from_captures(listing)
+    frames, health = captures.decode_once(listing)
+    health.where(F.col("status") != "ok").write.parquet(f"{out}/bad_files")
+    packets = captures.packets_from_frames(frames)
     if packets.isEmpty():
         raise ValueError("the capture files hold no packets")
     return feature_job(label_flows(flow_ops.flow_table(packets)), out)
@@ -70,8 +70,9 @@ def capture_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_captures(spark: SparkSession, listing: DataFrame, store: str) -> DataFrame:
     """Decode the listed files not yet stored into the packet store; one row per listed file."""
     def load(new: DataFrame):
-        packets = captures.packets_from_captures(new, keep=("path",))
-        per_file = (captures.capture_health(new).join(new.select("path", "file_name"), "path")
+        frames, health = captures.decode_once(new)
+        packets = captures.packets_from_frames(frames, keep=("path",))
+        per_file = (health.join(new.select("path", "file_name"), "path")
                     .select("path", F.col("file_name").alias("source_file"),
                             F.col("n_frames").cast("bigint").alias("n_packets")))
         return packets, per_file

@@ -1,5 +1,6 @@
 """Capture decoding on files written byte by byte in the test (all content made up for the test)."""
 
+import os
 import struct
 
 import pytest
@@ -62,6 +63,44 @@ def test_walker_statuses():
     assert [f.seq for f in frames] == [1] and summary.status == "truncated" and summary.n_frames == 1
 
 
+def test_bad_first_block_is_truncation():
+    """A pcapng file with a good header whose next block claims to be 3 bytes long."""
+    frames, summary = capture_format.walk(pcapng([])[:28] + struct.pack("<II", 1, 3))
+    assert list(frames) == [] and (summary.format, summary.status) == ("pcapng", "truncated")
+
+
+@pytest.mark.parametrize("size", [1, 150, 1 << 20])
+def test_pieces_give_the_same_frames(size):
+    """Among them a second section with other byte order and interfaces, and a cut end."""
+    many = [SYN, SYNACK, PUB, GET, DNS] * 5
+    for data in (pcap(many), pcap(many, order=">", nanos=True), pcapng(many), pcapng(many) + pcapng(many[::-1]), pcapng(many)[:-9],
+                 pcap(many, cut=3), pcap([]), pcapng([]), b"", b"x"):
+        frames, whole = capture_format.walk(data)
+        frames = list(frames)
+        pieces, summary = capture_format.cut(data, size)
+        pieces = list(pieces)
+        assert [f for p in pieces for f in capture_format.piece_frames(data[p.start:p.end], p.context)] == frames
+        assert summary == whole and all(a.end == b.start for a, b in zip(pieces, pieces[1:]))
+        assert len(pieces) == (len(frames) if size == 1 else min(len(frames), 1) if size > 150 else len(pieces))
+
+
+def test_files_by_path_are_read_in_pieces(spark, scratch):
+    many = [SYN, SYNACK, PUB, GET, DNS] * 40
+    files = {"a b+c.pcap": pcap(many), "deep/next.pcapng": pcapng(many), "cut.cap": pcap(many, cut=7), "empty.pcap": b"",
+             "UP.PCAP": pcap(many), "notes.txt": b"text"}
+    os.makedirs(f"{scratch}/deep")
+    for name, data in files.items():
+        with open(f"{scratch}/{name}", "wb") as out:
+            out.write(data)
+    by_path = captures.list_capture_files(spark, scratch)
+    with_bytes = captures.capture_listing(captures.read_capture_files(spark, scratch))
+    assert "content" not in by_path.columns and by_path.count() == with_bytes.count() == 3  # Spark lists no empty files
+    assert captures.capture_pieces(by_path, 2000).where("start IS NOT NULL").groupBy("path").count().agg(F.min("count")).first()[0] > 3
+    rows = [sorted(map(str, captures.raw_frames(listing, size).collect()))
+            for listing, size in ((by_path, 2000), (with_bytes, 2000), (with_bytes, 1 << 30))]
+    assert rows[0] == rows[1] == rows[2] and len(rows[0]) == 3 * len(many) - 1 + 3
+
+
 @pytest.fixture(scope="module")
 def listing(spark):
     files = [("file:/c/a%20b+c.pcap", pcap([SYN, SYNACK, PUB, GET])),
@@ -81,7 +120,7 @@ def test_listing_is_case_sensitive(listing):
 
 
 def test_health(listing):
-    got = {r.path.rsplit("/", 1)[1]: (r.format, r.n_frames, r.status) for r in captures.capture_health(listing).collect()}
+    got = {r.path.rsplit("/", 1)[1]: (r.format, r.n_frames, r.status) for r in captures.capture_health(captures.capture_pieces(listing)).collect()}
     assert got == {"a%20b+c.pcap": ("pcap", 4, "ok"), "big.pcap": ("pcap", 2, "ok"),
                    "next.pcapng": ("pcapng", 2, "ok"), "cut.cap": ("pcap", 1, "truncated"),
                    "empty.pcap": ("unknown", 0, "empty")}
@@ -106,7 +145,7 @@ def test_decoded_fields(listing):
 
 
 def test_ack_round_trips(listing):
-    rtt = captures.ack_round_trips(captures.decoded_frames(listing)).collect()
+    rtt = captures.ack_round_trips(captures.only_frames(captures.decoded_frames(listing))).collect()
     pairs = sorted((r.source_file, r.pkt_seq, r.acked_seq) for r in rtt)
     assert ("a b+c.pcap", 2, 1) in pairs and ("a b+c.pcap", 3, 2) in pairs
 
