@@ -7,6 +7,7 @@ from math import erf, exp, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ class CollisionPlan:
     the largest count that pairs at exactly ``similarity`` still reach with probability ``recall``.
     """
 
-    def __init__(self, similarity: float, projections: int = 8192, kept: float = 20, recall: float = 0.995):
+    def __init__(self, similarity: float, projections: int = 8192, kept: float = 24, recall: float = 0.9999):
         self.similarity, self.projections = similarity, projections
         above = lambda x: (1 - erf(x / sqrt(2))) / 2
         low, high = 0.0, 10.0
@@ -33,7 +34,7 @@ class CollisionPlan:
             low, high = (middle, high) if above(middle) * projections > kept else (low, middle)
         self.tail = low
         spread = sqrt(1 - similarity ** 2)
-        self.window = 3 * sqrt(2 - 2 * similarity)
+        self.window = 1.5 * sqrt(2 - 2 * similarity)
         values = np.arange(self.tail, self.tail + 8, 1e-3)
         both = sum(exp(-x * x / 2) / sqrt(2 * pi) * above((max(self.tail, x - self.window) - similarity * x) / spread)
                    for x in values) * 1e-3
@@ -78,14 +79,25 @@ def _project(plan: CollisionPlan, seed: int):
     return run
 
 
+def _units(vectors: pa.Array, size: int) -> np.ndarray:
+    """Vectors of one size at length 1, in double precision."""
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
+    values /= np.abs(values).max(axis=1, keepdims=True)
+    return values / np.sqrt(np.einsum("ij,ij->i", values, values))[:, None]
+
+
 def _verify(similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 4096):
-                part = batch.slice(start, 4096)
-                left, right = (part.column(i).to_pylist() for i in (2, 3))
-                near = [len(a) == len(b) and float(unit(a) @ unit(b)) >= similarity for a, b in zip(left, right)]
-                yield pa.RecordBatch.from_arrays(part.columns[:2], ["a", "b"]).filter(pa.array(near, pa.bool_()))
+            left, right = batch.column(2), batch.column(3)
+            sizes = np.asarray(pc.list_value_length(left))
+            same = sizes == np.asarray(pc.list_value_length(right))
+            near = np.zeros(batch.num_rows, bool)
+            for size in np.unique(sizes[same]).tolist():
+                at = np.flatnonzero(same & (sizes == size))
+                a, b = (_units(side.take(pa.array(at)), size) for side in (left, right))
+                near[at] = np.einsum("ij,ij->i", a, b) >= similarity
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(near))
     return run
 
 
@@ -98,8 +110,9 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.93, plan: CollisionPl
     id reachable. Missing, zero and non-finite vectors link with nothing, nor do ones of
     different lengths. Equal vectors are compared once and share their links; repeated rows count as others.
 
-    Vectors of a label are joined where both have an outer value in the same projection, and pairs count whose
-    values lie within a window; a pair that collides as often as ``plan`` asks is then checked in double precision.
+    The outer values of each label and projection are sorted into ranges as wide as the window. Every vector looks for others in its own
+    range and the two next to it, and pairs within the window around it count; a pair that collides
+    as often as ``plan`` asks is then checked in double precision.
     """
     spark = vectors.sparkSession
     plan = plan or CollisionPlan(similarity)
@@ -117,8 +130,10 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.93, plan: CollisionPl
                     .withColumn("point", F.monotonically_increasing_id()), "points")
     lines = stored(points.select("point", "vector").mapInArrow(_project(plan, seed), "point long, line int, value float")
                    .join(points.select("point", "label"), "point"), "projections")
-    a, b = lines.alias("a"), lines.alias("b")
-    pairs = (a.join(b, F.expr("a.label = b.label AND a.line = b.line AND a.point < b.point")
+    lines = lines.withColumn("range", F.floor(F.col("value") / plan.window))
+    a = lines.withColumn("range", F.explode(F.array(*[F.col("range") + step for step in (-1, 0, 1)]))).alias("a")
+    b = lines.alias("b")
+    pairs = (a.join(b, F.expr("a.label = b.label AND a.line = b.line AND a.range = b.range AND a.point < b.point")
                     & (F.abs(F.col("a.value") - F.col("b.value")) <= plan.window))
              .groupBy(F.col("a.point").alias("a"), F.col("b.point").alias("b")).count()
              .where(F.col("count") >= plan.collisions).select("a", "b"))

@@ -123,10 +123,19 @@ def test_vectors(spark):
     links = [(a, b) for a in unit for b in unit if a < b and unit[a][1] is not None and unit[a][1] == unit[b][1]
              and unit[a][0] is not None and unit[b][0] is not None and len(unit[a][0]) == len(unit[b][0])
              and unit[a][0] @ unit[b][0] >= 0.93]
-    count = {i: sum(i in link for link in links) for i in unit}
-    assert len(got) == len(rows) and all(r.n_links <= count[r.vec_id] for r in got)
-    assert sum(r.n_links for r in got) >= 0.98 * sum(count.values()) > 0
-    assert all(r.n_links == 0 for r in got if r.vec_id in (1000, 1001, 1002, 1003, 1004, 1005, 2000))
+    count, low = {i: sum(i in link for link in links) for i in unit}, groups(unit, links)
+    assert len(links) > 100 and {tuple(r)[:4] for r in got} == {(i, count[i], low[i], low[i] == i) for i in unit}
+    assert len(got) == len(rows) and all(r.n_links == 0 for r in got if r.vec_id in (1000, 1001, 1002, 1003, 1004, 1005, 2000))
+
+
+def test_vectors_of_odd_tables(spark):
+    """Made-up rows: a missing id, a repeated row, and columns named as the ones that are worked with."""
+    fields = "vec_id long, embedding array<float>, label int, point string, vector string"
+    table = spark.createDataFrame([(None, [1.0, 0.1], 1, "", ""), (5, [1.0, 0.0], 1, "", ""), (5, [1.0, 0.0], 1, "", ""),
+                                   (2, [0.0, 1.0], 1, "", "")], fields)
+    got = vector_links.near_vectors(table).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id) for r in got) == [(0, 2, 5), (2, 0, 2), (5, 2, 5), (5, 2, 5)]
+    assert vector_links.near_vectors(table.limit(0)).count() == 0
 
 
 def test_url_rules(spark):
