@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from flowforge.llm.storage import stored
 from flowforge.session import ship_package
 
-CHUNK = 3 << 20  # bytes of text counted at a time
-COUNTERS = 1 << 20  # counters that one summary holds at most, by choice of the number of summaries
+CHUNK = 2 << 20  # bytes of text counted at a time
+COUNTERS = 1 << 17  # counters that one summary holds, by choice of the number of summaries; its task gets their counts at once
+MERGING_TASKS = 10_000  # at most
 MERGED = 1 << 21  # n-grams gathered before they are merged into a summary
 FILTER_BITS = 27
 PIECE_END, TEXT_END = b"\n", b"\r"
@@ -220,7 +221,7 @@ def frequent_phrases(docs: DataFrame, threshold: int = 100, longest: int = 5, fi
     part_bits = min(filter_bits - 3, max(6, ceil(log2(max(1, mass / threshold / COUNTERS)))))
     capacity = ceil(mass / threshold / (1 << part_bits)) + 1
     counted = texts.mapInArrow(_count_hashes(part_bits, longest), "part int, grams binary, counts binary")
-    marked = (counted.repartition("part").sortWithinPartitions("part")
+    marked = (counted.repartition(min(1 << part_bits, MERGING_TASKS), "part").sortWithinPartitions("part")
               .mapInArrow(_summarise(capacity, threshold, filter_bits - part_bits), "part int, slots binary"))
     table = np.zeros((1 << part_bits, 1 << (filter_bits - part_bits - 3)), np.uint8)
     for row in marked.collect():
