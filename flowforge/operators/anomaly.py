@@ -223,7 +223,8 @@ def kmeans_scores(features: DataFrame, id_col: str, cols: Sequence[str], k: int
         new = [list(c) for c in centres]
         for r in means:
             new[r["cluster"]] = [float(r[c]) for c in cols]
-        if np.allclose(np.array(new), np.array(centres), rtol=1e-12, atol=1e-12):
+        # Sums over many rows differ in their last digits from run to run, so equality is no criterion.
+        if np.allclose(np.array(new), np.array(centres), rtol=1e-9, atol=1e-9):
             break
         centres = new
         assigned = data.withColumn("cluster", _nearest(cols, centres))
