@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from math import ceil, log2
 
@@ -19,6 +20,7 @@ COUNTERS = 1 << 17  # counters that one summary holds, by choice of the number o
 MERGING_TASKS = 10_000  # at most
 MERGED = 1 << 21  # n-grams gathered before they are merged into a summary
 FILTER_BITS = 27
+TOTALS = 400_000  # phrases whose counts a task adds up before it hands them on
 PIECE_END, TEXT_END = b"\n", b"\r"
 # A-Z to a-z, piece ends to one byte, tabs to spaces.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + PIECE_END * 10 + b" ")
@@ -170,9 +172,15 @@ def _summarise(capacity: int, threshold: int, slot_bits: int):
 
 
 def _count_phrases(slots, filter_bits: int, longest: int):
-    """Per chunk, the exact counts of all phrases in the filter; the empty phrase counts all words."""
+    """The exact counts of all phrases in the filter, added up over a task's chunks; the empty phrase counts all words."""
+    def batch(totals: Counter) -> pa.RecordBatch:
+        langs, phrases, lengths = zip(*totals)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()), pa.array(lengths, pa.int32()),
+             pa.array(totals.values(), pa.int64())], ["lang", "phrase", "words", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.frombuffer(slots.value, np.uint8)
+        marks, totals = np.frombuffer(slots.value, np.uint8), Counter()
         for languages, words in _chunks(batches):
             rows: list[tuple[int, bytes, int, int]] = [
                 (lang, b"", 0, int(n)) for lang, n in enumerate(np.bincount(words.language, minlength=len(languages)))]
@@ -195,10 +203,13 @@ def _count_phrases(slots, filter_bits: int, longest: int):
                 number = np.zeros(len(value), np.int64)
                 number[at] = same
                 rows += [(int(words.language[i]), words.phrase(i, n), n, int(c)) for i, c in zip(at[first], counts)]
-            langs, phrases, lengths, counts = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([languages[i] for i in langs], pa.string()), pa.array(phrases, pa.binary()),
-                 pa.array(lengths, pa.int32()), pa.array(counts, pa.int64())], ["lang", "phrase", "words", "n"])
+            for lang, phrase, length, count in rows:
+                totals[languages[lang], phrase, length] += count
+            if len(totals) >= TOTALS:
+                yield batch(totals)
+                totals = Counter()
+        if totals:
+            yield batch(totals)
     return run
 
 
