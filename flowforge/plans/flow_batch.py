@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowforge.operators import analytics, cleaning, scaling, splitting
+from flowforge.operators import analytics, cleaning, scaling, selection, splitting
 from flowforge.session import run_dir
 from flowforge.sources.tables import read_table
 
@@ -185,3 +185,9 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'stratified_split')}/flows"
     write_split(split, path)
     return spark.read.parquet(path).select("session_id", "label", "split")
+
+
+def feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flow feature: how well it alone tells attacks from normal traffic, its rank, and the better feature it repeats."""
+    flows = _batch(spark, data_dir)
+    return selection.select_features(flows, scaling.scaled_columns(flows), "is_attack")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowforge.operators import analytics
+from flowforge.operators import analytics, reach
 from flowforge.session import run_dir
 from flowforge.sources import flow_csv
 from flowforge.sources.tables import read_table
@@ -187,3 +187,15 @@ SELECT saddr, CAST(count(*) AS BIGINT) AS flows,
   CAST(count(*) FILTER (WHERE lower(category) <> 'normal') AS BIGINT) AS attack_flows,
   min(CASE WHEN NOT (lower(CAST(stime AS VARCHAR)) LIKE '%nan%') THEN stime END) AS first_seen, max(CASE WHEN NOT (lower(CAST(ltime AS VARCHAR)) LIKE '%nan%') THEN ltime END) AS last_seen
 FROM flow_records WHERE trim(saddr) <> '' GROUP BY saddr"""
+
+
+def rolling_target_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per destination and minute: flows and different sources of the last hour, to see distributed attacks build up.
+
+    The records are summarised per host and minute once; the stored summaries answer the rest.
+    """
+    stored = run_dir(spark, "rolling_target_sources") + "/summaries"
+    summaries = reach.source_summaries(_records(spark, data_dir))
+    summaries.write.parquet(stored)
+    hours = reach.rolling_sources(spark.read.schema(summaries.schema).parquet(stored), minutes=60)
+    return hours.select("daddr", "minute", F.col("flows").alias("flows_1h"), F.col("sources").alias("sources_1h"))
