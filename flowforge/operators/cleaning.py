@@ -189,3 +189,15 @@ def clean_flows(flows: DataFrame, exclude: Iterable[str] = (), protect: Iterable
     # Filling with the median does not change whether a column is constant.
     dropped = [c for c, (n, low, high) in spans.items() if n and n_rows > 1 and low == high and c not in set(protect)]
     return fill_with(kept, fills).drop(*dropped), fills, dropped
+
+
+def fit_cleaning(flows: DataFrame, fitted_on: Column) -> tuple[dict[str, float], list[str]]:
+    """``(fills, constant)`` from the rows where ``fitted_on`` holds: medians for the columns that have a gap in any row, and
+    the numeric columns with one value."""
+    cols = numeric_columns(flows)
+    n_rows, n_fitted = flows.agg(F.count(F.lit(1)), F.count_if(fitted_on)).first()
+    spans = _measure(flows, {c: [F.count(f"`{c}`"), F.min(F.when(fitted_on, F.col(f"`{c}`"))), F.max(F.when(fitted_on, F.col(f"`{c}`")))]
+                             for c in cols})
+    gaps = [c for c, (n, low, _) in spans.items() if n < n_rows and low is not None]
+    fills = {r["column"]: r["fill_value"] for r in median_fill_values(flows.where(fitted_on), gaps).collect()}
+    return fills, [c for c, (_, low, high) in spans.items() if low is not None and low == high and n_fitted > 1]

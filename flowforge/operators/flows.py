@@ -152,6 +152,11 @@ def derive_flow_features(flows: DataFrame) -> DataFrame:
     })
 
 
+def is_suspicious() -> Column:
+    """Whether a flow looks like a scan, a flood or exfiltration."""
+    return (F.col("scan_indicator") == 1) | (F.col("flood_indicator") == 1) | (F.col("exfil_indicator") == 1)
+
+
 def flow_table(packets: DataFrame, timeout_s: int = SESSION_TIMEOUT_S, slice_s: int = DEFAULT_SLICE_S,
                iat_scope: str = "key") -> DataFrame:
     """Typed packets -> the 50-column flow table, one row per session."""

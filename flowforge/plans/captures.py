@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowforge.operators import flows as flow_ops
+from flowforge.functions.packet_bytes import LINK_ETHERNET, with_dns_name
+from flowforge.operators import cleaning, flows as flow_ops
 from flowforge.plans.etl import feature_job, label_flows
 from flowforge.session import cut_lineage, run_dir, state_dir
-from flowforge.sources import captures, incremental
+from flowforge.sources import capture_export, captures, incremental
 from flowforge.sources.tables import read_table, table_path
 
 
@@ -46,6 +47,31 @@ def capture_flow_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_ops.direction_counters(sessions)
 
 
+def export_suspects(spark: SparkSession, listing: DataFrame, out_dir: str) -> DataFrame:
+    """Write all frames of suspicious sessions, both directions, to one capture file per address that opened them.
+
+    Returns ``src_ip, sessions, frames, length, digest`` per file. The frames are decoded once and stored by column, so that
+    finding the sessions doesn't read their bytes. Only Ethernet frames take part, since a file has one link type.
+    """
+    decoded = captures.only_frames(captures.decoded_frames(listing, dns_names=False, with_bytes=True))
+    decoded.where(F.col("link_type") == LINK_ETHERNET).write.parquet(f"{out_dir}/frames")
+    frames = spark.read.parquet(f"{out_dir}/frames")
+    packets = captures.packets_from_frames(with_dns_name(frames), with_ack_rtt=False, keep=("path",))
+    sessions = cut_lineage(flow_ops.packet_sessions(packets, order=("source_file", "pkt_seq", "path")))
+    flows = flow_ops.derive_flow_features(flow_ops.flow_aggregates(sessions))
+    suspects = cut_lineage(cleaning.drop_incomplete(flows).where(flow_ops.is_suspicious()).select("session_id", "src_ip"))
+    theirs = sessions.select("path", "pkt_seq", "session_id").join(suspects, "session_id").drop("session_id")
+    found = frames.select("path", "pkt_seq", "ts_us", "frame_len", "frame").join(theirs, ["path", "pkt_seq"])
+    files = capture_export.write_captures(found, "src_ip", f"{out_dir}/suspects")
+    counts = suspects.groupBy("src_ip").agg(F.count(F.lit(1)).alias("sessions"))
+    return counts.join(files, "src_ip").select("src_ip", "sessions", "frames", "length", "digest")
+
+
+def suspect_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspicious sessions cut out of all captures, one capture file per suspect address for analysts to open."""
+    return export_suspects(spark, _listing(spark, data_dir), run_dir(spark, "suspect_captures"))
+
+
 def tcp_ack_rtt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per counted TCP acknowledgement: the segment it first acknowledges and the round trip (s)."""
     decoded = captures.only_frames(captures.decoded_frames(_listing(spark, data_dir), dns_names=False))

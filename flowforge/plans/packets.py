@@ -348,8 +348,7 @@ SELECT session_id, reason IS NULL AS kept, reason FROM r"""
 def suspicious_flow_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that look like scans, floods or exfiltration, among those cleaning keeps."""
     f = _flows(spark, data_dir)
-    flagged = (F.col("scan_indicator") == 1) | (F.col("flood_indicator") == 1) | (F.col("exfil_indicator") == 1)
-    return (cleaning.drop_incomplete(f).where(flagged)
+    return (cleaning.drop_incomplete(f).where(flows.is_suspicious())
             .select("session_id", "src_ip", "pkt_count", "byte_count", "duration",
                     "scan_indicator", "flood_indicator", "exfil_indicator"))
 

@@ -82,9 +82,15 @@ def require_files(listing: DataFrame) -> DataFrame:
     return listing
 
 
+def storage(path: str) -> tuple[fs.FileSystem, str]:
+    """The store of a path as Spark names it, and the path there; Hadoop's name for S3 is understood too."""
+    if path.startswith("/"):
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 def _opened(path: str) -> io.BufferedReader:
-    """A file of any store that pyarrow reads, by its path as Spark lists it; Hadoop's name for S3 is understood too."""
-    store, name = fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+    store, name = storage(path)
     return io.BufferedReader(store.open_input_file(name), 1 << 20)
 
 
@@ -156,17 +162,18 @@ def capture_health(frames: DataFrame) -> DataFrame:
     return frames.where(F.col("status").isNotNull()).select("path", *HEALTH_COLUMNS)
 
 
-def decoded_frames(listing: DataFrame, dns_names: bool = True) -> DataFrame:
+def decoded_frames(listing: DataFrame, dns_names: bool = True, with_bytes: bool = False) -> DataFrame:
     """Raw frames with decoded header fields and ``source_file`` (the decoded base name).
 
     With ``dns_names=False`` the DNS payload stays as ``dns_message`` bytes for
-    ``with_dns_name`` to decode later. The rows with the files' health stay, for
+    ``with_dns_name`` to decode later. ``with_bytes`` keeps ``frame`` and ``link_type``. The rows with the files' health stay, for
     ``capture_health`` and ``only_frames`` to tell apart.
     """
     frames = raw_frames(listing)
     decoded = (decode_headers(frames)
-               .withColumn("source_file", percent_decode(base_name("path")))
-               .drop("frame", "link_type"))
+               .withColumn("source_file", percent_decode(base_name("path"))))
+    if not with_bytes:
+        decoded = decoded.drop("frame", "link_type")
     return with_dns_name(decoded) if dns_names else decoded
 
 
