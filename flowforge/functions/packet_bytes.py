@@ -83,7 +83,7 @@ def decode_headers(frames):
     ``tcp_flags``, ``tcp_window_size_value``, ``icmp_type``, ``dns_message``
     (the DNS payload bytes, decoded by ``with_dns_name``), ``http_request_method``,
     ``mqtt_msgtype`` and, for TCP, ``tcp_seq``, ``tcp_ack``, ``tcp_payload_len``
-    (used for ACK round trips).
+    (used for ACK round trips) and ``tcp_payload``, its captured bytes.
     """
     fr = F.col("frame")
     link = F.col("link_type")
@@ -138,6 +138,7 @@ def decode_headers(frames):
     mqtt = tcp & (F.col("src_port").isin(*MQTT_PORTS) | F.col("dst_port").isin(*MQTT_PORTS))
     df = df.withColumns({
         "dns_message": F.when(dns & has_payload, fr.substr(payload + 1, F.lit(DNS_MESSAGE_BYTES))),
+        "tcp_payload": F.when(tcp, fr.substr(payload + 1, F.col("tcp_payload_len").cast("int"))),
         "http_request_method": F.when(tcp & has_payload & (method != ""), method),
         "mqtt_msgtype": F.when(mqtt & (F.col("tcp_payload_len") > 0) & has_payload,
                                F.shiftright(uint(fr, payload, 1), 4).cast("int")),

@@ -9,7 +9,7 @@ from flowforge.functions.packet_bytes import LINK_ETHERNET, with_dns_name
 from flowforge.operators import cleaning, flows as flow_ops
 from flowforge.plans.etl import feature_job, label_flows
 from flowforge.session import cut_lineage, run_dir, state_dir
-from flowforge.sources import capture_export, captures, incremental
+from flowforge.sources import capture_export, captures, incremental, tcp_streams
 from flowforge.sources.tables import read_table, table_path
 
 
@@ -53,7 +53,7 @@ def export_suspects(spark: SparkSession, listing: DataFrame, out_dir: str) -> Da
     Returns ``src_ip, sessions, frames, length, digest`` per file. The frames are decoded once and stored by column, so that
     finding the sessions doesn't read their bytes. Only Ethernet frames take part, since a file has one link type.
     """
-    decoded = captures.only_frames(captures.decoded_frames(listing, dns_names=False, with_bytes=True))
+    decoded = captures.only_frames(captures.decoded_frames(listing, dns_names=False, keep=("frame", "link_type")))
     decoded.where(F.col("link_type") == LINK_ETHERNET).write.parquet(f"{out_dir}/frames")
     frames = spark.read.parquet(f"{out_dir}/frames")
     packets = captures.packets_from_frames(with_dns_name(frames), with_ack_rtt=False, keep=("path",))
@@ -72,6 +72,12 @@ def suspect_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_suspects(spark, _listing(spark, data_dir), run_dir(spark, "suspect_captures"))
 
 
+def http_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The HTTP requests in all captures, also those spread over several packets, with target and host."""
+    decoded = captures.decoded_frames(_listing(spark, data_dir), dns_names=False, keep=("tcp_payload",))
+    return tcp_streams.http_requests(captures.only_frames(decoded))
+
+
 def tcp_ack_rtt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per counted TCP acknowledgement: the segment it first acknowledges and the round trip (s)."""
     decoded = captures.only_frames(captures.decoded_frames(_listing(spark, data_dir), dns_names=False))

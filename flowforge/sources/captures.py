@@ -43,6 +43,8 @@ PIECE_SCHEMA = ("path string, start bigint, end bigint, context string, content
 FRAME_SCHEMA = ("path string, pkt_seq bigint, ts_us bigint, frame_len int, link_type int, frame binary, "
                 "format string, n_frames bigint, status string")
 HEALTH_COLUMNS = ("format", "n_frames", "status")
+# Columns with the bytes of a frame, and its link type; only few jobs need them.
+RAW_COLUMNS = ("frame", "link_type", "tcp_payload")
 
 _PIECE_ARROW = pa.schema([("path", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("context", pa.string()),
                           ("content", pa.binary()), ("format", pa.string()), ("n_frames", pa.int64()),
@@ -162,18 +164,17 @@ def capture_health(frames: DataFrame) -> DataFrame:
     return frames.where(F.col("status").isNotNull()).select("path", *HEALTH_COLUMNS)
 
 
-def decoded_frames(listing: DataFrame, dns_names: bool = True, with_bytes: bool = False) -> DataFrame:
+def decoded_frames(listing: DataFrame, dns_names: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw frames with decoded header fields and ``source_file`` (the decoded base name).
 
     With ``dns_names=False`` the DNS payload stays as ``dns_message`` bytes for
-    ``with_dns_name`` to decode later. ``with_bytes`` keeps ``frame`` and ``link_type``. The rows with the files' health stay, for
+    ``with_dns_name`` to decode later. ``keep`` names the ``RAW_COLUMNS`` to keep. The rows with the files' health stay, for
     ``capture_health`` and ``only_frames`` to tell apart.
     """
     frames = raw_frames(listing)
     decoded = (decode_headers(frames)
-               .withColumn("source_file", percent_decode(base_name("path"))))
-    if not with_bytes:
-        decoded = decoded.drop("frame", "link_type")
+               .withColumn("source_file", percent_decode(base_name("path")))
+               .drop(*[c for c in RAW_COLUMNS if c not in keep]))
     return with_dns_name(decoded) if dns_names else decoded
 
 
