@@ -77,14 +77,14 @@ def cross_predict(flows: DataFrame, id_col: str, label_col: str, cols: Sequence[
     return result, fit(dealt, id_col, label_col, cols, seed)
 
 
-def quality(predictions: DataFrame, label_col: str) -> DataFrame:
-    """Per label: flows, times predicted, precision and recall (missing where undefined)."""
+def quality(predictions: DataFrame, label_col: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per label (and ``by``): flows, times predicted, precision and recall (missing where undefined)."""
     sides = F.explode(F.array(F.struct(F.col(label_col).alias("name"), F.lit(1).alias("is"), F.lit(0).alias("told")),
                               F.struct(F.col("predicted_label").alias("name"), F.lit(0).alias("is"), F.lit(1).alias("told"))))
     right = F.col(label_col) == F.col("predicted_label")
-    return (predictions.select(right.cast("int").alias("right"), sides.alias("s")).where("s.name is not null")
-            .groupBy(F.col("s.name").alias("label"))
+    return (predictions.select(*by, right.cast("int").alias("right"), sides.alias("s")).where("s.name is not null")
+            .groupBy(*by, F.col("s.name").alias("label"))
             .agg(F.sum("s.is").alias("flows"), F.sum("s.told").alias("predicted"),
                  F.sum(F.col("right") * F.col("s.is")).alias("right"))
-            .select("label", "flows", "predicted", F.try_divide("right", "predicted").alias("precision"),
+            .select(*by, "label", "flows", "predicted", F.try_divide("right", "predicted").alias("precision"),
                     F.try_divide("right", "flows").alias("recall")))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowforge.operators import anomaly, classifier, scaling
+from flowforge.operators import anomaly, classifier, cleaning, rolling, scaling
+from flowforge.plans.etl import packet_flow_table
 from flowforge.plans.flow_batch import minmax_scaled_batch
 from flowforge.session import run_dir
+from flowforge.sources.packet_export import type_packets
 from flowforge.sources.tables import read_table
 
 
@@ -52,3 +54,17 @@ def attack_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     if model:
         model.save(f"{out}/model")
     return told
+
+
+def rolling_attack_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's sessions judged by a model that has learned only from flows that ended before the hour.
+
+    The run's folder gets the predictions, and precision and recall per hour and label.
+    """
+    flows = cleaning.drop_incomplete(packet_flow_table(type_packets(read_table(spark, data_dir, "packet_fields"))))
+    told = rolling.predict_hours(flows, "session_id", "label", scaling.scaled_columns(flows))
+    out = run_dir(spark, "rolling_attack_detection")
+    told.write.parquet(f"{out}/predictions")
+    told = spark.read.schema(told.schema).parquet(f"{out}/predictions")
+    classifier.quality(told, "label", by=["hour"]).write.parquet(f"{out}/quality")
+    return told
