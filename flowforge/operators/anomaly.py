@@ -14,13 +14,16 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowforge.session import cut_lineage, ship_package
 
 EULER = 0.5772156649015329
 SCORE_RANGES = 1024
+# Rows at most this far from their centre are taken to lie on it.
+SAME_ROW = 1e-9
 
 
 def feature_frame(df: DataFrame, id_col: str, features: Sequence[str]) -> DataFrame:
@@ -190,48 +193,90 @@ def flag_top_fraction(scored: DataFrame, id_col: str, score_col: str, fraction:
 
 # ---------------------------------------------------------------- k-means
 
-def _sq_distance(cols: Sequence[str], centre: Sequence[float]) -> Column:
-    return sum(((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(cols, centre)), F.lit(0.0))
-
-
-def _nearest(cols: Sequence[str], centres: list[list[float]]) -> Column:
-    dists = [_sq_distance(cols, c) for c in centres]
-    best = F.lit(0)
-    best_d = dists[0]
-    for i in range(1, len(dists)):
-        best = F.when(dists[i] < best_d, F.lit(i)).otherwise(best)
-        best_d = F.least(best_d, dists[i])
-    return best
+def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's nearest centre and its distance."""
+    squares = ((x[:, None, :] - centres) ** 2).sum(axis=-1)
+    own = squares.argmin(axis=1)
+    return own, np.sqrt(squares[np.arange(len(x)), own])
+
+
+def _matrix(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    """The last ``width`` columns of a batch."""
+    return np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[-width:]])
+
+
+def _cluster_sums(centres: np.ndarray, before: np.ndarray | None):
+    """A task's sums per cluster, how many rows changed theirs since the centres ``before``, and the row farthest from any centre."""
+    k, width = centres.shape
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, sums, moved = np.zeros(k, int), np.zeros((k, width)), 0
+        far, far_row = -1.0, np.zeros(width)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = _matrix(batch, width)
+            own, distance = _nearest(x, centres)
+            moved += len(x) if before is None else int((own != _nearest(x, before)[0]).sum())
+            members = np.eye(k)[own]
+            rows += members.sum(axis=0).astype(int)
+            sums += members.T @ x
+            if distance.max() > far:
+                far, far_row = float(distance.max()), x[distance.argmax()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(k), pa.int32()), pa.array(rows), pa.array([moved] * k, pa.int64()), pa.array([far] * k),
+             pa.array([far_row.tolist()] * k), *[pa.array(column) for column in sums.T]],
+            names=["cluster", "rows", "moved", "far", "far_row", *[f"s{i}" for i in range(width)]])
+    return run
 
 
 def kmeans_scores(features: DataFrame, id_col: str, cols: Sequence[str], k: int = 5, seed: int = 42) -> DataFrame:
-    """Cluster with MLlib k-means (k-means||, seeded), then Lloyd rounds until the centres stand still.
+    """Cluster with MLlib k-means (k-means||, seeded), then Lloyd rounds until no row changes its cluster.
 
     Returns ``id, cluster, score`` with score the Euclidean distance to the mean
-    of the row's cluster. Centres (k x d) are the only state on the driver.
+    of the row's cluster. Centres (k x d) are the only state on the driver; they go to the tasks as data. A cluster
+    that has become empty starts again from the row farthest from its centre, so fewer than ``k``
+    clusters are left only if there are fewer different rows.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    vec = VectorAssembler(inputCols=list(cols), outputCol="_v").transform(features)
+    ship_package(features.sparkSession)
+    width = len(cols)
+    data = features.select(id_col, *cols).persist()
+    out_schema = f"`{id_col}` {features.schema[id_col].dataType.simpleString()}, cluster int, score double"
+    if data.isEmpty():
+        return features.sparkSession.createDataFrame([], out_schema)
+    vec = VectorAssembler(inputCols=list(cols), outputCol="_v").transform(data)
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=100, tol=1e-9).fit(vec)
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
-    data = features.persist()
-    assigned = data.withColumn("cluster", _nearest(cols, centres))
+    centres, before = np.full((k, width), np.inf), None
+    centres[:len(model.clusterCenters())] = model.clusterCenters()
+    schema = "cluster int, rows bigint, moved bigint, far double, far_row array<double>, " + ", ".join(f"s{i} double" for i in range(width))
     while True:
-        means = (assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect())
-        new = [list(c) for c in centres]
-        for r in means:
-            new[r["cluster"]] = [float(r[c]) for c in cols]
-        # Sums over many rows differ in their last digits from run to run, so equality is no criterion.
-        if np.allclose(np.array(new), np.array(centres), rtol=1e-9, atol=1e-9):
+        parts = data.select(*cols).mapInArrow(_cluster_sums(centres, before), schema)
+        found = (parts.groupBy("cluster").agg(F.sum("rows").alias("rows"), F.sum("moved").alias("moved"),
+                                              F.max(F.struct("far", "far_row")).alias("far"), *[F.sum(f"s{i}") for i in range(width)])
+                 .orderBy("cluster").collect())
+        means = np.array([np.array(r[4:]) / r["rows"] if r["rows"] else np.full(width, np.inf) for r in found])
+        empty = [r["cluster"] for r in found if not r["rows"]]
+        far = found[0]["far"]
+        if empty and far["far"] > SAME_ROW:
+            means[empty[0]] = far["far_row"]
+        # Sums over many rows differ in their last digits from run to run, so rows between two centres may never come to rest.
+        elif found[0]["moved"] == 0 or np.allclose(means, centres, rtol=1e-9, atol=1e-9):
             break
-        centres = new
-        assigned = data.withColumn("cluster", _nearest(cols, centres))
-    dist = F.lit(0.0)
-    for i, c in enumerate(centres):
-        dist = F.when(F.col("cluster") == i, F.sqrt(_sq_distance(cols, c))).otherwise(dist)
-    return assigned.select(id_col, F.col("cluster").cast("int"), dist.alias("score"))
+        centres, before = means, centres
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = _matrix(batch, width)
+            own, _ = _nearest(x, centres)
+            distance = np.sqrt(((x - means[own]) ** 2).sum(axis=1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.int32()), pa.array(distance)], names=[id_col, "cluster", "score"])
+
+    scored = cut_lineage(data.mapInArrow(score, out_schema))
+    data.unpersist()
+    return scored
 
 
 # ---------------------------------------------------------------- PCA

@@ -124,6 +124,17 @@ def test_kmeans_nearest_mean_law(spark, blobs):
     np.testing.assert_allclose(own, out.score.to_numpy(), atol=1e-9)
 
 
+def test_kmeans_fills_every_cluster(spark):
+    # Nearly all rows are equal, so most first centres are too.
+    rows = [(i, 0.0, 0.0) for i in range(500)] + [(500, 1.0, 0.0), (501, 0.0, 1.0), (502, 1.0, 1.0), (503, 0.5, 0.0)]
+    df = spark.createDataFrame(rows, "id int, x double, y double")
+    out = anomaly.kmeans_scores(df, "id", ["x", "y"], k=5).toPandas()
+    assert len(out) == 504 and out["cluster"].nunique() == 5 and out["score"].max() < 1e-9
+    few = anomaly.kmeans_scores(df.where("id < 501"), "id", ["x", "y"], k=5).toPandas()
+    assert len(few) == 501 and few["cluster"].nunique() == 2 and few["score"].max() < 1e-9
+    assert anomaly.kmeans_scores(df.limit(0), "id", ["x", "y"]).count() == 0
+
+
 def test_pca_matches_numpy(spark, blobs):
     out = anomaly.pca_scores(blobs.withColumn("z", F.col("x") * 0.5 + F.col("y")), "id", ["x", "y", "z"],
                              n_components=1).toPandas().sort_values("id")
