@@ -5,8 +5,11 @@ one task, and one flood conversation can hold a large share of all packets.
 Here each key is first cut into fixed time slices: gaps, session starts and
 running counts are computed per (key, slice) in parallel, then a small
 per-slice summary (first and last time, starts) is stitched in key order to
-carry gaps and session numbers across slice edges. The result equals the
-single-window definition:
+carry gaps and session numbers across slice edges. A slice that still holds
+many events of one key, such as a minute of a flood, is cut further: a seeded
+choice of about one event in ``SLICE_ROWS`` gives the cuts, so pieces have about
+that many events however they lie in time. The result equals the single-window
+definition:
 
 * order within a key: time (missing first), then the tie-break columns;
 * ``delta`` = time since the previous event of the key (NULL for the first, or
@@ -25,64 +28,90 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowforge.session import cut_lineage
+
 # Slice number for events without a time: they sort before every timed event.
 NO_TIME_SLICE = -(2 ** 62)
 
+# Events of one key that a task should order at a time.
+SLICE_ROWS = 500_000
+# Cuts of busy slices that are broadcast (about 10 MB); more are joined by shuffle.
+BROADCAST_CUTS = 100_000
+
 _KEY = "_key"
 _SLICE = "_slice"
+_PIECE = "_piece"
+_PLACE = [_KEY, _SLICE, _PIECE]
 
 
 def _slice_of(ts: Column, slice_width: int) -> Column:
     return F.coalesce(F.floor(ts / F.lit(slice_width)).cast("bigint"), F.lit(NO_TIME_SLICE))
 
 
-def _with_slice(df: DataFrame, keys: Sequence[str], ts: str, slice_width: int) -> DataFrame:
-    return (df.withColumn(_KEY, F.struct(*keys))
-            .withColumn(_SLICE, _slice_of(F.col(ts), slice_width)))
+def _with_slice(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequence[str | Column], slice_width: int,
+                slice_rows: int) -> DataFrame:
+    """Add the key as one struct, the time slice and the piece of the slice that each event belongs to.
+
+    Finding the cuts is a narrow pass over the events that keeps one in ``slice_rows`` before its shuffle. Events that
+    are equal in time and all tie-break columns stay in one piece.
+    """
+    df = (df.withColumn(_KEY, F.struct(*keys))
+          .withColumn(_SLICE, _slice_of(F.col(ts), slice_width)))
+    order = F.struct(F.col(ts), *tiebreak)
+    cuts = cut_lineage(df.where(F.pmod(F.xxhash64(order), F.lit(slice_rows)) == 0)
+                       .groupBy(_KEY, _SLICE).agg(F.collect_set(order).alias("_cuts"))
+                       .where(F.size("_cuts") > 1))
+    n_cuts = cuts.agg(F.sum(F.size("_cuts"))).first()[0]
+    if not n_cuts:
+        return df.withColumn(_PIECE, F.lit(0))
+    cuts = F.broadcast(cuts) if n_cuts <= BROADCAST_CUTS else cuts
+    earlier = F.size(F.filter("_cuts", lambda cut: cut <= order))
+    return (df.join(cuts, [_KEY, _SLICE], "left")
+            .withColumn(_PIECE, F.when(F.col("_cuts").isNull(), 0).otherwise(earlier)).drop("_cuts"))
 
 
 def previous_time(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequence[str],
-                  slice_width: int, out: str = "prev_ts") -> DataFrame:
+                  slice_width: int, out: str = "prev_ts", slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Add ``out``: the time of the previous event of the same key, in (ts NULLS FIRST, tiebreak) order.
 
-    One shuffle of the events on (key, slice); the stitch works on one row per
-    (key, slice).
+    One shuffle of the events on (key, slice, piece); the stitch works on one row
+    per piece.
     """
-    df = _with_slice(df, keys, ts, slice_width)
-    w = Window.partitionBy(_KEY, _SLICE).orderBy(F.col(ts).asc_nulls_first(), *tiebreak)
+    df = _with_slice(df, keys, ts, tiebreak, slice_width, slice_rows)
+    w = Window.partitionBy(*_PLACE).orderBy(F.col(ts).asc_nulls_first(), *tiebreak)
     local = (df.withColumn("_local_prev", F.lag(ts).over(w))
              .withColumn("_rn", F.row_number().over(w)))
-    edges = local.groupBy(_KEY, _SLICE).agg(F.max(ts).alias("_last_ts"))
-    ws = Window.partitionBy(_KEY).orderBy(_SLICE)
-    edges = edges.select(_KEY, _SLICE, F.lag("_last_ts").over(ws).alias("_head_prev"))
-    return (local.join(edges, [_KEY, _SLICE], "inner")
+    edges = local.groupBy(*_PLACE).agg(F.max(ts).alias("_last_ts"))
+    ws = Window.partitionBy(_KEY).orderBy(_SLICE, _PIECE)
+    edges = edges.select(*_PLACE, F.lag("_last_ts").over(ws).alias("_head_prev"))
+    return (local.join(edges, _PLACE, "inner")
             .withColumn(out, F.when(F.col("_rn") == 1, F.col("_head_prev"))
                         .otherwise(F.col("_local_prev")))
-            .drop("_local_prev", "_head_prev", "_rn", _KEY, _SLICE))
+            .drop("_local_prev", "_head_prev", "_rn", *_PLACE))
 
 
 def sessionize(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequence[str],
                timeout: int, slice_width: int, delta_col: str = "delta",
-               start_col: str = "is_start", session_col: str = "session_no") -> DataFrame:
+               start_col: str = "is_start", session_col: str = "session_no", slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Add ``delta`` (unit of ``ts``), ``is_start`` and ``session_no`` per key.
 
     ``timeout`` and ``slice_width`` are in the unit of ``ts``. Every slice width
-    gives the same result; smaller slices spread a hot key over more tasks at
-    the price of a larger (still per-slice, not per-event) summary.
+    and ``slice_rows`` gives the same result; smaller ones spread a hot key over more
+    tasks at the price of a larger (still per-piece, not per-event) summary.
     """
-    df = _with_slice(df, keys, ts, slice_width)
-    w = Window.partitionBy(_KEY, _SLICE).orderBy(F.col(ts).asc_nulls_first(), *tiebreak)
+    df = _with_slice(df, keys, ts, tiebreak, slice_width, slice_rows)
+    w = Window.partitionBy(*_PLACE).orderBy(F.col(ts).asc_nulls_first(), *tiebreak)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = (df.withColumn("_rn", F.row_number().over(w))
              .withColumn("_gap", F.col(ts) - F.lag(ts).over(w))
              .withColumn("_lstart", ((F.col("_rn") > 1)
                                      & (F.col("_gap").isNull() | (F.col("_gap") > timeout))).cast("int"))
              .withColumn("_lcum", F.sum("_lstart").over(running)))
-    # Per (key, slice): last time and the starts decided inside the slice.
-    edges = (local.groupBy(_KEY, _SLICE)
+    # Per piece: first and last time and the starts decided inside the slice.
+    edges = (local.groupBy(*_PLACE)
              .agg(F.min(ts).alias("_first_ts"), F.max(ts).alias("_last_ts"),
                   F.sum("_lstart").alias("_lstarts")))
-    ws = Window.partitionBy(_KEY).orderBy(_SLICE)
+    ws = Window.partitionBy(_KEY).orderBy(_SLICE, _PIECE)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     edges = (edges
              .withColumn("_head_gap", F.col("_first_ts") - F.lag("_last_ts").over(ws))
@@ -90,13 +119,13 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequence[s
                                          | (F.col("_head_gap") > timeout)).cast("int"))
              .withColumn("_offset", F.coalesce(
                  F.sum(F.col("_lstarts") + F.col("_head_start")).over(before), F.lit(0)))
-             .select(_KEY, _SLICE, "_head_gap", "_head_start", "_offset"))
+             .select(*_PLACE, "_head_gap", "_head_start", "_offset"))
     first = F.col("_rn") == 1
-    return (local.join(edges, [_KEY, _SLICE], "inner")
+    return (local.join(edges, _PLACE, "inner")
             .withColumn(delta_col, F.when(first, F.col("_head_gap")).otherwise(F.col("_gap")))
             .withColumn(start_col, F.when(first, F.col("_head_start") == 1)
                         .otherwise(F.col("_lstart") == 1))
             .withColumn(session_col,
                         (F.col("_offset") + F.col("_head_start") + F.col("_lcum")).cast("bigint"))
             .drop("_rn", "_gap", "_lstart", "_lcum", "_head_gap", "_head_start", "_offset",
-                  _KEY, _SLICE))
+                  *_PLACE))

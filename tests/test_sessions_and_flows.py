@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from flowforge.operators import flows
+from flowforge.operators import flows, sessions
 from flowforge.plans.etl import label_flows
 from flowforge.sources.packet_export import PACKET_SCHEMA
 
@@ -98,3 +98,34 @@ def test_key_ignores_direction(spark):
                                "a string, b string, pa int, pb int, p int")
     keys = [r[0] for r in df.select(flow_key("a", "b", "pa", "pb", "p")).collect()]
     assert keys == ["10.0.0.1_10.0.0.2_1_2_6", "10.0.0.1_10.0.0.2_1_2_6", "NA_NA_1_2_6", "10.0.0.1_10.0.0.2_NA_NA_NA"]
+
+
+@pytest.fixture(scope="module")
+def flood(spark):
+    """Made up: one conversation with most packets in one second, many at the same time or without a time."""
+    return spark.range(6000).selectExpr(
+        "'f' as source_file", "id as pkt_seq", "'k' as key",
+        "case when id % 50 = 0 then null when id < 5000 then 1000000 + (id * 7919 % 997) * (id % 3)"
+        " else id * 40000 * (id % 2 + 1) end as ts")
+
+
+@pytest.mark.parametrize("broadcast_cuts", [10**5, 1])
+def test_flood_within_one_slice_is_cut_further(flood, monkeypatch, broadcast_cuts):
+    monkeypatch.setattr(sessions, "BROADCAST_CUTS", broadcast_cuts)
+    order = ["source_file", "pkt_seq"]
+    rows = sorted(flood.collect(), key=lambda r: (r.ts is not None, r.ts or 0, r.pkt_seq))
+    want, previous, number = {}, None, 0
+    for row in rows:
+        gap = None if row.ts is None or previous is None else row.ts - previous
+        number += gap is None or gap > 50_000
+        want[row.pkt_seq] = (gap, number)
+        previous = row.ts
+    args = dict(timeout=50_000, slice_width=60_000_000, slice_rows=100)
+    got = sessions.sessionize(flood, ["key"], "ts", order, **args)
+    assert {r.pkt_seq: (r.delta, r.session_no) for r in got.collect()} == want
+    times = sessions.previous_time(flood, ["key"], "ts", order, slice_width=60_000_000, slice_rows=100)
+    assert all(r.ts is None or (r.ts - r.prev_ts if r.prev_ts is not None else None) == want[r.pkt_seq][0]
+               for r in times.collect())
+
+    pieces = sessions._with_slice(flood, ["key"], "ts", order, 60_000_000, 100).groupBy("_slice", "_piece").count().collect()
+    assert len(pieces) > 20 and max(r["count"] for r in pieces) < 1200
