@@ -11,4 +11,4 @@ to a cluster.
 
 __version__ = "0.1.0"
 # Layout version of restartable state (checkpoints, incremental stores); bump when it changes.
-STATE_VERSION = 3
+STATE_VERSION = 4

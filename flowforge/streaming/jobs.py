@@ -16,7 +16,7 @@ from flowforge.operators import scaling
 from flowforge.session import cut_lineage, list_names, state_dir
 from flowforge.sources.packet_export import type_packets
 from flowforge.sources.tables import read_table, table_path
-from flowforge.streaming.upsert import merged, run_partial_sums, table_stream
+from flowforge.streaming.upsert import PartialSums, run_partial_sums, table_stream
 
 MINUTE = 60
 SESSION_GAP_US = 120 * 1_000_000
@@ -43,9 +43,9 @@ def host_window_updates(conns: DataFrame) -> DataFrame:
 def stream_host_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and 60 s window over the streamed connection log: connections, destinations, bytes."""
     sink, ckpt = _dirs(spark, "stream_host_windows", data_dir, "conn_log")
-    run_partial_sums(table_stream(spark, data_dir, "conn_log"), host_window_updates, sink, ckpt)
-    rows = merged(spark, sink, ["ip_src", "ev", "ip_dst"], {"conns": F.sum, "bytes_fwd": F.sum},
-                  "ip_src string, ev timestamp, ip_dst string, conns bigint, bytes_fwd bigint")
+    sums = PartialSums(sink, ["ip_src", "ev", "ip_dst"], {"conns": F.sum, "bytes_fwd": F.sum},
+                       "ip_src string, ev timestamp, ip_dst string, conns bigint, bytes_fwd bigint")
+    rows = run_partial_sums(table_stream(spark, data_dir, "conn_log"), host_window_updates, sums, ckpt)
     return (rows.groupBy("ip_src", F.unix_seconds("ev").alias("window_start"))
             .agg(F.sum("conns").cast("bigint").alias("conn_count"),
                  F.count_distinct("ip_dst").cast("bigint").alias("unique_dst"),
@@ -62,9 +62,9 @@ def stream_port_scan_alerts(spark: SparkSession, data_dir: str, min_ports: int =
                 .groupBy("ip_src", "ev", "tcp_dstport", "ip_dst")
                 .agg(F.count(F.lit(1)).alias("conns")))
 
-    run_partial_sums(table_stream(spark, data_dir, "conn_log"), ports, sink, ckpt)
-    rows = merged(spark, sink, ["ip_src", "ev", "tcp_dstport", "ip_dst"], {"conns": F.sum},
-                  "ip_src string, ev timestamp, tcp_dstport int, ip_dst string, conns bigint")
+    sums = PartialSums(sink, ["ip_src", "ev", "tcp_dstport", "ip_dst"], {"conns": F.sum},
+                       "ip_src string, ev timestamp, tcp_dstport int, ip_dst string, conns bigint")
+    rows = run_partial_sums(table_stream(spark, data_dir, "conn_log"), ports, sums, ckpt)
     return (rows.groupBy("ip_src", (F.unix_seconds("ev") / MINUTE).cast("bigint").alias("window"))
             .agg(F.count_distinct("tcp_dstport").cast("bigint").alias("distinct_ports"),
                  F.count_distinct("ip_dst").cast("bigint").alias("distinct_dsts"),
@@ -84,9 +84,9 @@ def stream_ddos_alerts(spark: SparkSession, data_dir: str, min_sources: int = 5,
                 .groupBy("daddr", "ev", "src")
                 .agg(F.count(F.lit(1)).alias("flows"), F.sum("pkts").alias("pkts")))
 
-    run_partial_sums(table_stream(spark, data_dir, "flow_records"), senders, sink, ckpt)
-    rows = merged(spark, sink, ["daddr", "ev", "src"], {"flows": F.sum, "pkts": F.sum},
-                  "daddr string, ev timestamp, src string, flows bigint, pkts bigint")
+    sums = PartialSums(sink, ["daddr", "ev", "src"], {"flows": F.sum, "pkts": F.sum},
+                       "daddr string, ev timestamp, src string, flows bigint, pkts bigint")
+    rows = run_partial_sums(table_stream(spark, data_dir, "flow_records"), senders, sums, ckpt)
     return (rows.groupBy("daddr", (F.unix_seconds("ev") / MINUTE).cast("bigint").alias("minute"))
             .agg(F.count_distinct("src").cast("bigint").alias("sources"),
                  F.sum("pkts").cast("bigint").alias("pkts"), F.sum("flows").cast("bigint").alias("flows"))
@@ -141,10 +141,9 @@ def stream_packet_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sink, ckpt = _dirs(spark, "stream_packet_sessions", data_dir, "packet_fields")
     packets = type_packets(table_stream(spark, data_dir, "packet_fields"))
-    run_partial_sums(packets, packet_minute_updates, sink, ckpt)
-    buckets = merged(spark, sink, ["flow_id", "ev"],
-                     {"first_us": F.min, "last_us": F.max, "pkts": F.sum, "bytes": F.sum},
-                     "flow_id string, ev timestamp, first_us bigint, last_us bigint, pkts bigint, bytes bigint")
+    sums = PartialSums(sink, ["flow_id", "ev"], {"first_us": F.min, "last_us": F.max, "pkts": F.sum, "bytes": F.sum},
+                       "flow_id string, ev timestamp, first_us bigint, last_us bigint, pkts bigint, bytes bigint")
+    buckets = run_partial_sums(packets, packet_minute_updates, sums, ckpt)
     sessions = cut_lineage(stitch_sessions(buckets))
     append_closed(sessions, f"{state_dir(spark, 'stream_packet_sessions', table_path(data_dir, 'packet_fields'))}/closed_sessions")
     return sessions
