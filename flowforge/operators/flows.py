@@ -9,6 +9,8 @@ map-side before its shuffle.
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -152,6 +154,15 @@ def derive_flow_features(flows: DataFrame) -> DataFrame:
     })
 
 
+def with_table_flag_entropy(flows: DataFrame) -> DataFrame:
+    """Replace ``tcp_flag_entropy`` by the entropy over the flag indicators of all flows, one value for the whole table.
+
+    The table should be stored: it is read once for the total.
+    """
+    n_set = flows.agg(F.sum(sum((F.col(name) for name in FLAG_BITS), F.lit(0)))).first()[0]
+    return flows.withColumn("tcp_flag_entropy", F.lit(log2(n_set) if n_set else 0.0))
+
+
 def is_suspicious() -> Column:
     """Whether a flow looks like a scan, a flood or exfiltration."""
     return (F.col("scan_indicator") == 1) | (F.col("flood_indicator") == 1) | (F.col("exfil_indicator") == 1)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowforge.operators.analytics import minute_of
-from flowforge.operators.sessions import previous_time
+from flowforge.operators.sessions import gaps
 
 WINDOW_S = 60
 IAT_CV_EPSILON = 1e-6
@@ -68,12 +68,10 @@ def host_iat(conns: DataFrame, slice_s: int = HOST_SLICE_S) -> DataFrame:
     Order per source: timestamp (missing first), then conn_id. ``iat_cv`` =
     sample sd / (mean + 1e-6) over the source's gaps, NULL with fewer than two.
     """
-    with_prev = previous_time(conns, ["ip_src"], "timestamp", [F.col("conn_id")],
-                              slice_width=slice_s, out="_prev")
-    gaps = with_prev.withColumn("iat", F.col("timestamp") - F.col("_prev")).drop("_prev")
-    per_host = (gaps.groupBy(F.struct("ip_src").alias("_k"))
-                .agg((F.stddev_samp("iat") / (F.avg("iat") + F.lit(IAT_CV_EPSILON))).alias("iat_cv")))
-    return (gaps.withColumn("_k", F.struct("ip_src")).join(per_host, "_k", "left").drop("_k"))
+    return (gaps(conns, ["ip_src"], "timestamp", ["conn_id"], slice_width=slice_s)
+            .withColumnRenamed("gap", "iat")
+            .withColumn("iat_cv", F.col("gap_sd") / (F.col("gap_mean") + F.lit(IAT_CV_EPSILON)))
+            .drop("gap_mean", "gap_sd"))
 
 
 def approx_unique_dst(conns: DataFrame, width_s: int = WINDOW_S, rsd: float = 0.01) -> DataFrame:

@@ -58,36 +58,46 @@ def _with_slice(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequence[
     df = (df.withColumn(_KEY, F.struct(*keys))
           .withColumn(_SLICE, _slice_of(F.col(ts), slice_width)))
     order = F.struct(F.col(ts), *tiebreak)
-    cuts = cut_lineage(df.where(F.pmod(F.xxhash64(order), F.lit(slice_rows)) == 0)
-                       .groupBy(_KEY, _SLICE).agg(F.collect_set(order).alias("_cuts"))
-                       .where(F.size("_cuts") > 1))
+    cuts = (df.where(F.pmod(F.xxhash64(order), F.lit(slice_rows)) == 0)
+            .groupBy(_KEY, _SLICE).agg(F.collect_set(order).alias("_cuts"))
+            .where(F.size("_cuts") > 1))
     n_cuts = cuts.agg(F.sum(F.size("_cuts"))).first()[0]
     if not n_cuts:
         return df.withColumn(_PIECE, F.lit(0))
+    cuts = cut_lineage(cuts)
     cuts = F.broadcast(cuts) if n_cuts <= BROADCAST_CUTS else cuts
     earlier = F.size(F.filter("_cuts", lambda cut: cut <= order))
     return (df.join(cuts, [_KEY, _SLICE], "left")
             .withColumn(_PIECE, F.when(F.col("_cuts").isNull(), 0).otherwise(earlier)).drop("_cuts"))
 
 
-def previous_time(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequence[str],
-                  slice_width: int, out: str = "prev_ts", slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Add ``out``: the time of the previous event of the same key, in (ts NULLS FIRST, tiebreak) order.
+def gaps(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequence[str | Column], slice_width: int,
+         slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Add ``gap``, the time since the previous event of the same key, and ``gap_mean`` and ``gap_sd`` over the key's gaps.
 
-    One shuffle of the events on (key, slice, piece); the stitch works on one row
-    per piece.
+    Order: ``ts`` (missing first), then the tie-break columns. Each piece of a key is summarised by its first and
+    last time and the count, mean and squared deviations of the gaps inside it. Merging these summaries in order
+    gives the gaps between pieces and the key's statistics, so the events are neither ordered nor grouped again.
     """
     df = _with_slice(df, keys, ts, tiebreak, slice_width, slice_rows)
     w = Window.partitionBy(*_PLACE).orderBy(F.col(ts).asc_nulls_first(), *tiebreak)
-    local = (df.withColumn("_local_prev", F.lag(ts).over(w))
+    local = (df.withColumn("_gap", F.col(ts) - F.lag(ts).over(w))
              .withColumn("_rn", F.row_number().over(w)))
-    edges = local.groupBy(*_PLACE).agg(F.max(ts).alias("_last_ts"))
-    ws = Window.partitionBy(_KEY).orderBy(_SLICE, _PIECE)
-    edges = edges.select(*_PLACE, F.lag("_last_ts").over(ws).alias("_head_prev"))
+    by_order, whole = Window.partitionBy(_KEY).orderBy(_SLICE, _PIECE), Window.partitionBy(_KEY)
+    n, mean, head = F.col("_n"), F.col("_mean"), F.col("_head_gap")
+    edges = (local.groupBy(*_PLACE)
+             .agg(F.min(ts).alias("_first_ts"), F.max(ts).alias("_last_ts"), F.count("_gap").alias("_n"),
+                  F.coalesce(F.avg("_gap"), F.lit(0.0)).alias("_mean"),
+                  F.coalesce(F.var_pop("_gap") * F.count("_gap"), F.lit(0.0)).alias("_squares"))
+             .withColumn("_head_gap", F.col("_first_ts") - F.lag("_last_ts").over(by_order))
+             .withColumn("_all", F.sum(n + head.isNotNull().cast("int")).over(whole))
+             .withColumn("gap_mean", F.sum(n * mean + F.coalesce(head, F.lit(0))).over(whole) / F.nullif("_all", F.lit(0))))
+    off = F.col("_squares") + n * F.pow(mean - F.col("gap_mean"), 2) + F.coalesce(F.pow(head - F.col("gap_mean"), 2), F.lit(0.0))
+    edges = (edges.withColumn("gap_sd", F.when(F.col("_all") > 1, F.sqrt(F.sum(off).over(whole) / (F.col("_all") - 1))))
+             .select(*_PLACE, "_head_gap", "gap_mean", "gap_sd"))
     return (local.join(edges, _PLACE, "inner")
-            .withColumn(out, F.when(F.col("_rn") == 1, F.col("_head_prev"))
-                        .otherwise(F.col("_local_prev")))
-            .drop("_local_prev", "_head_prev", "_rn", *_PLACE))
+            .withColumn("gap", F.when(F.col("_rn") == 1, F.col("_head_gap")).otherwise(F.col("_gap")))
+            .drop("_gap", "_rn", "_head_gap", *_PLACE))
 
 
 def sessionize(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequence[str],

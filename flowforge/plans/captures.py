@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from flowforge.functions.packet_bytes import LINK_ETHERNET, with_dns_name
 from flowforge.operators import cleaning, flows as flow_ops
-from flowforge.plans.etl import feature_job, label_flows
+from flowforge.operators.scaling import MINMAX
+from flowforge.plans.etl import feature_job, packet_flow_table
 from flowforge.session import cut_lineage, run_dir, state_dir
 from flowforge.sources import capture_export, captures, incremental, tcp_streams
 from flowforge.sources.tables import read_table, table_path
@@ -87,16 +88,23 @@ def tcp_ack_rtt(spark: SparkSession, data_dir: str) -> DataFrame:
     return captures.ack_round_trips(frames).select("source_file", "pkt_seq", "acked_seq", "ack_rtt")
 
 
-def capture_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Capture files -> packets -> sessions -> labelled flow features -> clean, scale, write; the report."""
-    listing = captures.require_files(_listing(spark, data_dir))
-    out = run_dir(spark, "capture_etl")
-    frames, health = captures.decode_once(listing)
-    health.where(F.col("status") != "ok").write.parquet(f"{out}/bad_files")
+def capture_features(listing: DataFrame, out_dir: str, label: bool = True, entropy_scope: str = "flow",
+                     method: str = MINMAX) -> DataFrame:
+    """Listed capture files -> packets -> sessions -> flow features -> clean, scale, write to ``out_dir``; the report.
+
+    ``label`` and ``entropy_scope`` as in ``etl.packet_flow_table``. Files that aren't whole are listed in ``bad_files``.
+    """
+    frames, health = captures.decode_once(captures.require_files(listing))
+    health.where(F.col("status") != "ok").write.parquet(f"{out_dir}/bad_files")
     packets = captures.packets_from_frames(frames)
     if packets.isEmpty():
         raise ValueError("the capture files hold no packets")
-    return feature_job(label_flows(flow_ops.flow_table(packets)), out)
+    return feature_job(packet_flow_table(packets, label, entropy_scope), out_dir, method)
+
+
+def capture_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All captures as a labelled, cleaned and min-max scaled flow table with scaler and report; returns the report."""
+    return capture_features(_listing(spark, data_dir), run_dir(spark, "capture_etl"))
 
 
 def ingest_captures(spark: SparkSession, listing: DataFrame, store: str) -> DataFrame:

@@ -59,9 +59,17 @@ def feature_job(flows: DataFrame, out_dir: str, method: str = scaling.MINMAX,
     return spark.read.schema(report.schema).csv(f"{out_dir}/report", header=True)
 
 
-def packet_flow_table(packets: DataFrame, label: bool = True) -> DataFrame:
-    """Typed packets -> labelled 50-column flow table."""
+def packet_flow_table(packets: DataFrame, label: bool = True, entropy_scope: str = "flow") -> DataFrame:
+    """Typed packets -> 50-column flow table, labelled by file name unless ``label`` is off.
+
+    ``entropy_scope='table'`` computes the flag entropy over the flags of all flows together instead of per flow;
+    cleaning then drops the column, since it has one value.
+    """
+    if entropy_scope not in ("flow", "table"):
+        raise ValueError(f"entropy_scope must be 'flow' or 'table', not {entropy_scope!r}")
     flows = flow_ops.flow_table(packets)
+    if entropy_scope == "table":
+        flows = flow_ops.with_table_flag_entropy(cut_lineage(flows))
     return label_flows(flows) if label else flows
 
 

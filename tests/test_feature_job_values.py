@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from flowforge.operators import cleaning, hosts, scaling
+from flowforge.operators import cleaning, flows as flow_ops, hosts, scaling
 from flowforge.plans import captures, connections, etl, flow_batch, flow_records, packets
 from flowforge.sources.tables import read_table
 from flowforge.streaming import jobs as streaming
@@ -129,3 +129,15 @@ def test_saved_scaler_on_a_new_batch(spark, sf0001):
         low, high = saved.loc[name, ["min", "max"]]
         want = (batch[name].astype("float64") - low) / (high - low)
         assert np.allclose(scaled[name].astype("float64"), want, equal_nan=True)
+
+
+def test_unlabelled_captures_with_one_entropy_for_all_flows(spark, sf0001, scratch):
+    listing = captures.captures.capture_listing(read_table(spark, sf0001, "capture_files"))
+    report = captures.capture_features(listing, scratch, label=False, entropy_scope="table", method="z-score").first()
+    assert (report.normalize_method, report.n_attack, report.label_distribution) == ("z-score", None, None)
+    written = spark.read.parquet(f"{scratch}/flows")
+    assert report.n_records == written.count() > 0
+    assert not {"label", "is_attack", "tcp_flag_entropy"} & set(written.columns)
+    # Made up: three and two flags set.
+    flags = spark.createDataFrame([(1, 0, 1, 0, 1), (0, 0, 0, 1, 1)], "has_syn int, has_fin int, has_rst int, has_psh int, has_ack int")
+    assert [r.tcp_flag_entropy for r in flow_ops.with_table_flag_entropy(flags).collect()] == pytest.approx([math.log2(5)] * 2)

@@ -1,5 +1,7 @@
 """Sessions and flow features on a hand-worked nine-packet case, and invariance properties."""
 
+from statistics import mean, stdev
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,9 +125,10 @@ def test_flood_within_one_slice_is_cut_further(flood, monkeypatch, broadcast_cut
     args = dict(timeout=50_000, slice_width=60_000_000, slice_rows=100)
     got = sessions.sessionize(flood, ["key"], "ts", order, **args)
     assert {r.pkt_seq: (r.delta, r.session_no) for r in got.collect()} == want
-    times = sessions.previous_time(flood, ["key"], "ts", order, slice_width=60_000_000, slice_rows=100)
-    assert all(r.ts is None or (r.ts - r.prev_ts if r.prev_ts is not None else None) == want[r.pkt_seq][0]
-               for r in times.collect())
+    found = [gap for gap, _ in want.values() if gap is not None]
+    times = sessions.gaps(flood, ["key"], "ts", order, slice_width=60_000_000, slice_rows=100).collect()
+    assert {r.pkt_seq: r.gap for r in times} == {seq: gap for seq, (gap, _) in want.items()}
+    assert {(round(r.gap_mean, 6), round(r.gap_sd, 4)) for r in times} == {(round(mean(found), 6), round(stdev(found), 4))}
 
     pieces = sessions._with_slice(flood, ["key"], "ts", order, 60_000_000, 100).groupBy("_slice", "_piece").count().collect()
     assert len(pieces) > 20 and max(r["count"] for r in pieces) < 1200
