@@ -1,7 +1,9 @@
 """Parse exported packet and flow text into typed columns.
 
 All parsers are plain column expressions (JVM-side, inside whole-stage
-codegen) and never raise: text that is not a valid value becomes NULL.
+codegen) and never raise: text that is not a valid value becomes NULL. They are kept
+short, because a projection that types a whole packet is one generated method, and the
+JVM only compiles methods of up to 8000 bytes. The patterns match no missing text.
 """
 
 from __future__ import annotations
@@ -16,8 +18,9 @@ MISSING_TEXT = ("", "NA")
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DIGITS_PATTERN = r"^[0-9]+$"
-HEX_PATTERN = r"^(0[xX])?[0-9a-fA-F]+$"
-EPOCH_PATTERN = r"^([0-9]+)(\.([0-9]*))?$"
+HEX_PATTERN = r"^(?:0[xX])?0*([0-9a-fA-F]{1,8})$"
+EPOCH_PATTERN = r"^([0-9]+)(?:\.[0-9]*)?$"
+MICROS_PATTERN = r"\.([0-9]{0,6})"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -39,8 +42,8 @@ def is_missing_text(c: ColumnLike) -> Column:
 
 def parse_int(c: ColumnLike, kind: str = "int") -> Column:
     """Decimal integer text to ``int``/``bigint``; anything else (or overflow) is NULL."""
-    t = present_text(c)
-    return F.when(t.rlike(INT_PATTERN), t.try_cast(kind))
+    col = _col(c)
+    return F.when(col.rlike(INT_PATTERN), col.try_cast(kind))
 
 
 def parse_port(c: ColumnLike) -> Column:
@@ -51,16 +54,13 @@ def parse_port(c: ColumnLike) -> Column:
 
 def parse_double(c: ColumnLike) -> Column:
     """Decimal number text to double; NaN, infinities and junk are NULL."""
-    t = present_text(c)
-    return nan_to_null(F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")))
+    col = _col(c)
+    return F.when(col.rlike(DECIMAL_PATTERN), nan_to_null(col.try_cast("double")))
 
 
 def parse_hex(c: ColumnLike) -> Column:
     """Hexadecimal text with or without ``0x`` (any case) to int; junk is NULL."""
-    t = present_text(c)
-    digits = F.concat(F.lit("0"), F.regexp_replace(t, "^(0[xX])?0*", ""))
-    return F.when(t.rlike(HEX_PATTERN) & (F.length(digits) <= 9),
-                  F.conv(digits, 16, 10).try_cast("bigint")).try_cast("int")
+    return F.conv(F.regexp_extract(_col(c), HEX_PATTERN, 1), 16, 10).try_cast("int")
 
 
 def parse_epoch_us(c: ColumnLike) -> Column:
@@ -70,11 +70,10 @@ def parse_epoch_us(c: ColumnLike) -> Column:
     below a microsecond are dropped rather than rounded. Numbers too large for
     epoch seconds are NULL.
     """
-    t = present_text(c)
-    whole = F.regexp_extract(t, EPOCH_PATTERN, 1)
-    frac = F.rpad(F.substring(F.regexp_extract(t, EPOCH_PATTERN, 3), 1, 6), 6, "0")
-    return F.when(t.rlike(EPOCH_PATTERN),
-                  F.try_add(F.try_multiply(whole.try_cast("bigint"), F.lit(1_000_000)), frac.try_cast("bigint")))
+    col = _col(c)
+    whole = F.regexp_extract(col, EPOCH_PATTERN, 1).try_cast("bigint")
+    micros = F.rpad(F.regexp_extract(col, MICROS_PATTERN, 1), 6, "0").try_cast("bigint")
+    return F.try_add(F.try_multiply(whole, F.lit(1_000_000)), micros)
 
 
 def nan_to_null(c: ColumnLike) -> Column:

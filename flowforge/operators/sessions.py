@@ -117,10 +117,14 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequence[s
              .withColumn("_lstart", ((F.col("_rn") > 1)
                                      & (F.col("_gap").isNull() | (F.col("_gap") > timeout))).cast("int"))
              .withColumn("_lcum", F.sum("_lstart").over(running)))
-    # Per piece: first and last time and the starts decided inside the slice.
-    edges = (local.groupBy(*_PLACE)
-             .agg(F.min(ts).alias("_first_ts"), F.max(ts).alias("_last_ts"),
-                  F.sum("_lstart").alias("_lstarts")))
+    # Per piece: first and last time and the starts decided inside the slice. In slices far shorter than the timeout
+    # only events without a time start a session, so the events are counted as they are read, not ordered again.
+    if 2 * slice_width <= timeout:
+        pieces, starts = df, F.when(F.max(ts).isNull(), F.count(F.lit(1)) - 1).otherwise(0)
+    else:
+        pieces, starts = local, F.sum("_lstart")
+    edges = (pieces.groupBy(*_PLACE)
+             .agg(F.min(ts).alias("_first_ts"), F.max(ts).alias("_last_ts"), starts.alias("_lstarts")))
     ws = Window.partitionBy(_KEY).orderBy(_SLICE, _PIECE)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     edges = (edges

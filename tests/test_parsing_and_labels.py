@@ -1,9 +1,12 @@
 """Text parsing, labels and classes."""
 
+import re
+
 from pyspark.sql import functions as F
 
-from flowforge.functions.flow import label_from_name, port_class, protocol_name
+from flowforge.functions.flow import flow_key, label_from_name, port_class, protocol_name
 from flowforge.functions.parse import parse_epoch_us, parse_hex, parse_int, percent_decode
+from flowforge.sources import packet_export
 
 
 def test_flags_and_numbers(spark):
@@ -59,3 +62,13 @@ def test_flow_csv_folder_round_trip(spark, scratch):
     assert (b.src_ip, b.dst_ip, b.src_port, b.duration, b.is_attack, b.tcp_state) == (
         None, "10.0.0.9", 53, -1.0, 1, None)
     assert a.source_file == "csv_import"
+
+
+def test_typing_packets_is_compiled(spark, capsys):
+    """The JVM interprets methods of more than 8000 bytes, which takes several times as long."""
+    export = spark.range(3).select(F.lit("a.pcap").alias("source_file"), F.col("id").alias("pkt_seq"),
+                                   *[F.col("id").cast("string").alias(c) for c in packet_export.EXPORT_FIELDS])
+    packets = packet_export.type_packets(export)
+    packets.withColumn("key", flow_key("ip_src", "ip_dst", "src_port", "dst_port", "ip_proto")).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

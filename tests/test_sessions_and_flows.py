@@ -132,3 +132,12 @@ def test_flood_within_one_slice_is_cut_further(flood, monkeypatch, broadcast_cut
 
     pieces = sessions._with_slice(flood, ["key"], "ts", order, 60_000_000, 100).groupBy("_slice", "_piece").count().collect()
     assert len(pieces) > 20 and max(r["count"] for r in pieces) < 1200
+
+
+def test_short_slices_count_events_without_time(spark):
+    rows = [("a", None, 1), ("a", None, 2), ("a", None, 3), ("a", 10, 4), ("a", 75, 5), ("a", 300, 6), (None, None, 7), (None, 5, 8)]
+    events = spark.createDataFrame(rows, "key string, ts bigint, n int")
+    for width in (7, 60, 10_000):
+        got = sessions.sessionize(events, ["key"], "ts", ["n"], timeout=120, slice_width=width).orderBy("n").collect()
+        assert [r["session_no"] for r in got] == [1, 2, 3, 4, 4, 5, 1, 2]
+        assert [r["delta"] for r in got] == [None, None, None, None, 65, 225, None, None]
