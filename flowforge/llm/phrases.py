@@ -213,6 +213,17 @@ def _count_phrases(slots, filter_bits: int, longest: int):
     return run
 
 
+def _partial_counts(texts: DataFrame, slots: bytes, filter_bits: int, longest: int) -> DataFrame:
+    """``lang, phrase, words, n``: counts of the phrases in the filter, as each task has added them up.
+
+    Most tasks meet most frequent phrases. There is one task for each core whatever the size of the input, so the counts
+    to merge grow with the phrases and not with phrases times input files.
+    """
+    context = texts.sparkSession.sparkContext
+    return texts.coalesce(context.defaultParallelism).mapInArrow(
+        _count_phrases(context.broadcast(slots), filter_bits, longest), "lang string, phrase binary, words int, n long")
+
+
 def frequent_phrases(docs: DataFrame, threshold: int = 100, longest: int = 5, filter_bits: int = FILTER_BITS,
                      text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``lang, phrase, words, n``: exact counts of all phrases of up to ``longest`` words that occur ``threshold`` times in their language.
@@ -237,8 +248,7 @@ def frequent_phrases(docs: DataFrame, threshold: int = 100, longest: int = 5, fi
     table = np.zeros((1 << part_bits, 1 << (filter_bits - part_bits - 3)), np.uint8)
     for row in marked.collect():
         table[row.part] = np.frombuffer(row.slots, np.uint8)
-    slots = spark.sparkContext.broadcast(table.tobytes())
-    exact = texts.mapInArrow(_count_phrases(slots, filter_bits, longest), "lang string, phrase binary, words int, n long")
+    exact = _partial_counts(texts, table.tobytes(), filter_bits, longest)
     return (exact.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "words").agg(F.sum("n").alias("n"))
             .where(F.col("n") >= threshold))
 

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from flowforge.llm import fingerprints, hard_negatives, phrases
+from flowforge.session import ship_package
 
 TEXTS = [None, "", " \t\n", "one", "One", "one two", "two one", "a b a b a b", "a  b\ta b\na b", "x" * 5000, "word " * 70000,
          "é 亜 😀 é", "the cat saw the dog", "the cat saw the dog"]
@@ -163,3 +164,12 @@ def test_summaries_keep_every_frequent_gram():
         summary.merge()
     kept = set(summary.survivors().tolist())
     assert kept >= set(range(50)) and 0 < summary.error < 100 and len(kept) < 700
+
+
+def test_more_input_partitions_do_not_repeat_counts(spark):
+    ship_package(spark)
+    texts = spark.createDataFrame([("en", bytearray(b"a b c"))] * 200, "lang string, text binary").repartition(100)
+    partial = phrases._partial_counts(texts, b"\xff" * 128, filter_bits=10, longest=3)
+    counts = {r["phrase"].decode(): r["n"] for r in partial.groupBy("phrase").sum("n").toDF("phrase", "n").collect()}
+    assert counts == {"": 600, "a": 200, "b": 200, "c": 200, "a b": 200, "b c": 200, "a b c": 200}
+    assert partial.count() <= 7 * spark.sparkContext.defaultParallelism
